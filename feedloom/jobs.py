@@ -23,7 +23,7 @@ from feedloom.sinks.stores import DOC_SCHEMA, DocumentStore, RelationalStore
 from feedloom.sources import api
 from feedloom.sources.log import LOG_SCHEMA, publish, read_log, read_log_stream, with_event_time
 from feedloom.storage import fresh_dir
-from feedloom.streaming.fanout import Fanout, quarantine_rows, run_fanout
+from feedloom.streaming.fanout import Fanout, drain, quarantine_rows
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -423,8 +423,7 @@ def fetch_and_publish(spark, tables_dir):
 def _drain(spark, tables_dir, fanout: Fanout, checkpoint: str | None = None) -> str:
     checkpoint = checkpoint or fresh_dir(spark, "checkpoint")
     stream = read_log_stream(spark, f"{tables_dir}/person_log.parquet")
-    q = run_fanout(stream, fanout, checkpoint)
-    q.awaitTermination()
+    drain(stream, fanout, checkpoint)
     return checkpoint
 
 

@@ -116,7 +116,7 @@ def approx_distinct_usernames(log: DataFrame, rsd: float = 0.01) -> DataFrame:
     )
 
 
-def approx_distinct_people(log: DataFrame, rsd: float = 0.004) -> DataFrame:
+def approx_distinct_people(log: DataFrame, rsd: float = 0.0045) -> DataFrame:
     """HyperLogLog++ estimate of distinct login uuids, with the exact count of such people."""
     p = people(log).select(F.col("person.login.uuid").alias("uuid")).where(F.col("uuid").isNotNull())
     return p.agg(
