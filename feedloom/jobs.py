@@ -31,7 +31,7 @@ def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def log_of(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_log(spark, f"{tables_dir}/person_log.parquet")
+    return read_log(spark, f"{tables_dir}/person_log.parquet", min_partitions=spark.sparkContext.defaultParallelism)
 
 
 def store_tables(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:

@@ -18,26 +18,28 @@ def number_rows(rows: DataFrame, group: list[str], key: str, then: list[str] | N
                 bucket_width: int = ID_BUCKET_OFFSETS) -> DataFrame:
     """Add ``name = base + rank`` (from 1) in ``(*group, key, *then)`` order: dense, reproducible.
 
-    Rows are bucketed by ``(*group, key div bucket_width)``. The per-bucket counts form a table
-    with one row per bucket; its running sum gives each bucket's first rank. Rows are then
-    numbered inside their bucket, which is the one shuffle of the rows. No task sorts more than
+    Rows are bucketed by ``(*group, key div bucket_width)`` and numbered inside their bucket,
+    which is the one shuffle of the rows. The bucket sizes form a table with one row per bucket;
+    its running sum gives each bucket's first rank. No task sorts more than
     one bucket, whatever the skew of ``group``, and the result does not depend on partitioning.
     With ``per_group`` the ranks restart in every group.
     """
     then = list(then or [])
     keys = [*group, "_bucket"]
     bucketed = rows.withColumn("_bucket", F.floor(F.col(key) / F.lit(bucket_width)))
-    counts = bucketed.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    # One row per bucket, so this ordered window stays small however large the input is.
+    inside = Window.partitionBy(*keys).orderBy(key, *then)
+    local = bucketed.withColumn("_local", F.row_number().over(inside))
+    # Bucket sizes come from the same shuffled rows (the exchange is reused), so the input is
+    # computed once. One row per bucket, so the ordered window below stays small.
+    counts = local.groupBy(*keys).agg(F.max("_local").alias("_n"))
     before = (Window.partitionBy(*group) if per_group and group else Window.partitionBy(F.lit(0)))
     before = before.orderBy(*keys).rowsBetween(Window.unboundedPreceding, -1)
     starts = counts.select(*keys, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
-    inside = Window.partitionBy(*keys).orderBy(key, *then)
     base_col = base if isinstance(base, Column) else F.lit(base)
     return (
-        bucketed.join(starts, keys)
-        .withColumn(name, (base_col + F.col("_start") + F.row_number().over(inside)).cast("long"))
-        .drop("_bucket", "_start")
+        local.join(starts, keys)
+        .withColumn(name, (base_col + F.col("_start") + F.col("_local")).cast("long"))
+        .drop("_bucket", "_start", "_local")
     )
 
 

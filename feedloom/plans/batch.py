@@ -36,7 +36,9 @@ def load_relational(store: RelationalStore, log: DataFrame, source: str | None =
     """
     store.create_tables()
     base = store.max_id()
-    numbered = assign_ids(flatten_people(log, with_topic=True), base).persist(StorageLevel.MEMORY_AND_DISK)
+    # Parse once: numbering reads the flat rows twice (bucket sizes and the rows themselves).
+    flat = flatten_people(log, with_topic=True).persist(StorageLevel.MEMORY_AND_DISK)
+    numbered = assign_ids(flat, base).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         n = numbered.count()
         if n == 0:
@@ -49,6 +51,7 @@ def load_relational(store: RelationalStore, log: DataFrame, source: str | None =
         return RelationalLoad("loaded", n, base + 1, lid, numbered.select("topic", "partition", "offset", "pos", "id"))
     finally:
         numbered.unpersist()
+        flat.unpersist()
 
 
 @dataclass
