@@ -109,20 +109,24 @@ def people_per_country(log: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_usernames(log: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct usernames per country."""
-    return _country_people(log).groupBy("country").agg(
-        F.approx_count_distinct("username", rsd).cast("double").alias("approx_usernames")
-    )
+def approx_distinct(col: str, lg_k: int) -> Column:
+    """HLL sketch estimate of distinct non-NULL values; relative standard error about 1.04/2^(lg_k/2).
+
+    The sketch is one compact binary buffer per group, merged map-side, so its cost per row
+    does not grow with the precision asked for.
+    """
+    return F.hll_sketch_estimate(F.hll_sketch_agg(F.col(col), lg_k)).cast("double")
 
 
-def approx_distinct_people(log: DataFrame, rsd: float = 0.0045) -> DataFrame:
-    """HyperLogLog++ estimate of distinct login uuids, with the exact count of such people."""
+def approx_distinct_usernames(log: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Estimated distinct usernames per country (standard error about 0.8%)."""
+    return _country_people(log).groupBy("country").agg(approx_distinct("username", lg_k).alias("approx_usernames"))
+
+
+def approx_distinct_people(log: DataFrame, lg_k: int = 16) -> DataFrame:
+    """Estimated distinct login uuids (standard error about 0.4%), with the exact count of such people."""
     p = people(log).select(F.col("person.login.uuid").alias("uuid")).where(F.col("uuid").isNotNull())
-    return p.agg(
-        F.approx_count_distinct("uuid", rsd).cast("double").alias("approx_uuids"),
-        F.count(F.lit(1)).alias("people"),
-    )
+    return p.agg(approx_distinct("uuid", lg_k).alias("approx_uuids"), F.count(F.lit(1)).alias("people"))
 
 
 QUANTILES = [0.5, 0.9, 0.99]
