@@ -239,7 +239,8 @@ def declared_store_tables(spark, tables_dir):
     """Create the four tables twice over a store holding the existing rows; their columns."""
     store = _adopted_store(spark, tables_dir)
     store.create_tables()
-    return store.create_tables()
+    store.create_tables()
+    return store.declared()
 
 
 def documents_upsert(spark, tables_dir):

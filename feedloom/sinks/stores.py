@@ -47,32 +47,32 @@ class _CommitLog:
         self.root = root.rstrip("/")
         self.loads_path = f"{self.root}/_loads"
 
-    def loads(self) -> list:
-        """Committed loads, one small row each, ordered by load_id."""
-        rows = read_or_empty(self.spark, self.loads_path, LOADS_SCHEMA).collect()
-        return sorted(rows, key=lambda r: r.load_id)
+    def loads(self) -> DataFrame:
+        """The commit log: one small row per committed load."""
+        return read_or_empty(self.spark, self.loads_path, LOADS_SCHEMA)
+
+    def _summary(self):
+        return self.loads().agg(F.max("load_id").alias("last_load"), F.max("last_id").alias("max_id")).first()
 
     def next_load_id(self) -> int:
-        loads = self.loads()
-        return (loads[-1].load_id + 1) if loads else 1
+        last = self._summary().last_load
+        return (last or 0) + 1
 
     def committed_source(self, source: str) -> bool:
-        return any(r.source == source for r in self.loads())
+        return not self.loads().where(F.col("source") == source).isEmpty()
 
     def commit(self, load_id: int, first_id, last_id, rows: int, source: str | None) -> None:
         marker = self.spark.createDataFrame([(load_id, first_id, last_id, rows, source)], LOADS_SCHEMA)
         marker.drop("load_id").write.mode("overwrite").parquet(f"{self.loads_path}/load_id={load_id}")
 
-    def committed_ids(self) -> list[int]:
-        return [r.load_id for r in self.loads()]
-
     def _read_loads(self, path: str, schema: T.StructType) -> DataFrame:
+        """Rows of committed loads only; the commit log (one row per load) is broadcast."""
         full = T.StructType(schema.fields + [T.StructField("load_id", T.LongType())])
-        ids = self.committed_ids()
-        if not ids:
+        if not exists(self.spark, path):
             return self.spark.createDataFrame([], schema)
         df = self.spark.read.schema(full).parquet(path)
-        return df.where(F.col("load_id").isin(ids)).drop("load_id")
+        committed = F.broadcast(self.loads().select("load_id"))
+        return df.join(committed, "load_id", "left_semi").drop("load_id")
 
 
 def table_schema(table: str) -> T.StructType:
@@ -87,7 +87,7 @@ class RelationalStore(_CommitLog):
     def table_path(self, table: str) -> str:
         return f"{self.root}/{table}"
 
-    def create_tables(self) -> DataFrame:
+    def create_tables(self) -> None:
         """Declare each table if it is absent; an existing table is never altered or emptied."""
         for table in TABLE_ORDER:
             path = f"{self.table_path(table)}/_declared"
@@ -97,7 +97,6 @@ class RelationalStore(_CommitLog):
                 (table, i + 2, c, "varchar", n) for i, (c, n, _) in enumerate(STORE_TABLES[table])
             ]
             self.spark.createDataFrame(cols, DECLARED_SCHEMA).coalesce(1).write.mode("errorifexists").parquet(path)
-        return self.declared()
 
     def declared(self) -> DataFrame:
         """The declared columns of every created table."""
@@ -115,8 +114,7 @@ class RelationalStore(_CommitLog):
 
     def max_id(self) -> int:
         """Highest id of any committed load (0 for an empty store), from the commit log alone."""
-        ids = [r.last_id for r in self.loads() if r.last_id is not None]
-        return max(ids) if ids else 0
+        return self._summary().max_id or 0
 
     def write_load(self, tables: dict[str, DataFrame], first_id, last_id, rows: int,
                    source: str | None = None, load_id: int | None = None, on_table_written=None) -> int:
@@ -191,16 +189,20 @@ class DocumentStore(_CommitLog):
         return load_id
 
     def read(self) -> DataFrame:
-        """The collection: for each _id, the document of the latest committed load holding it."""
+        """The collection: for each _id, the document of the latest committed load holding it.
+
+        A single committed load is read as it is; otherwise the documents are grouped by _id,
+        whose SHA-256 values spread evenly over the shuffle.
+        """
         full = T.StructType(DOC_SCHEMA.fields + [T.StructField("load_id", T.LongType())])
-        ids = self.committed_ids()
-        if not ids:
+        summary = self.loads().agg(F.count(F.lit(1)).alias("n")).first()
+        if not summary.n or not exists(self.spark, self.docs_path()):
             return self.spark.createDataFrame([], DOC_SCHEMA)
-        df = self.spark.read.schema(full).parquet(self.docs_path()).where(F.col("load_id").isin(ids))
-        if len(ids) == 1:
+        df = self.spark.read.schema(full).parquet(self.docs_path())
+        df = df.join(F.broadcast(self.loads().select("load_id")), "load_id", "left_semi")
+        if summary.n == 1:
             return df.drop("load_id")
-        latest = df.groupBy("_id").agg(F.max_by("document", "load_id").alias("document"))
-        return latest
+        return df.groupBy("_id").agg(F.max_by("document", "load_id").alias("document"))
 
     def count(self) -> int:
         return self.read().count()
