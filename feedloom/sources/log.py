@@ -81,7 +81,8 @@ def publish(messages: DataFrame, path: str | None = None, topic: str = "person-f
     Kafka assigns partitions and offsets itself. For the file stand-in the broker's work is
     done here: each message goes to partition ``hash(value) mod partitions`` and gets the next
     free offset of that partition, continuing from ``next_offsets`` (columns ``partition`` and
-    ``next_offset``). Earlier messages are never rewritten: the write is a plain append.
+    ``next_offset``, one row per log partition). Earlier messages are never rewritten: the write
+    is a plain append.
     Returns the appended rows as written.
     """
     value = F.col("value").cast("binary")
@@ -89,22 +90,24 @@ def publish(messages: DataFrame, path: str | None = None, topic: str = "person-f
     if fmt == "kafka":
         out.withColumn("topic", F.lit(topic)).write.format("kafka").options(**(options or {})).save()
         return out.withColumn("topic", F.lit(topic))
-    from pyspark.sql import Window
+    from feedloom.operators.relational import number_rows
 
     out = out.withColumn("partition", F.pmod(F.xxhash64("value"), F.lit(partitions)).cast("int"))
-    # Offsets are dense per partition; ordering by payload hash makes them reproducible.
-    order = Window.partitionBy("partition").orderBy(F.xxhash64("value"), "value")
-    out = out.withColumn("_rank", F.row_number().over(order) - 1)
     if next_offsets is not None:
-        out = out.join(next_offsets.select("partition", "next_offset"), "partition", "left")
+        out = out.join(F.broadcast(next_offsets.select("partition", "next_offset")), "partition", "left")
     else:
         out = out.withColumn("next_offset", F.lit(0).cast("long"))
+    # Offsets are dense per partition, in payload-hash order so that a retry gives the same ones.
+    # The numbering is bucketed by hash range, so no task sorts a whole partition.
+    out = out.withColumn("_h", F.xxhash64("value")).withColumn("_base", F.coalesce(F.col("next_offset"), F.lit(0)) - 1)
+    out = number_rows(out, ["partition"], "_h", ["value"], base=F.col("_base"), per_group=True, name="offset",
+                      bucket_width=1 << 50)
     out = out.select(
         "key",
         "value",
         F.lit(topic).alias("topic"),
         "partition",
-        (F.coalesce(F.col("next_offset"), F.lit(0)) + F.col("_rank")).cast("long").alias("offset"),
+        "offset",
         F.current_timestamp().alias("timestamp"),
         F.lit(1).alias("timestampType"),
     )
