@@ -189,7 +189,17 @@ def flagged_people(log: DataFrame) -> DataFrame:
     msgs = log.select("partition", "offset", env["results"].alias("_people"), elems.alias("_elems")).where(
         people_in(F.col("_people")) > 0
     )
-    p = msgs.select("partition", "offset", F.posexplode("_elems").alias("pos", "e"))
+    pairs = msgs.select("partition", "offset", F.posexplode(F.arrays_zip("_people", "_elems")).alias("pos", "z"))
+    # A value that does not fit reads as NULL under the integer schema, so only people with a NULL
+    # struct or int leaf need the slower look at their raw JSON.
+    person = F.col("z._people")
+    suspect = None
+    for path in STRUCT_PATHS + INT_PATHS_INT_POSTCODE:
+        c = person.getField(path.split(".")[0])
+        for part in path.split(".")[1:]:
+            c = c.getField(part)
+        suspect = c.isNull() if suspect is None else (suspect | c.isNull())
+    p = pairs.where(person.isNotNull() & suspect).select("partition", "offset", "pos", F.col("z._elems").alias("e"))
     checks = []
     for path in STRUCT_PATHS:
         x = _variant_at(F.col("e"), path)
