@@ -11,6 +11,8 @@ import numpy as np
 import regex
 from tokenizers import Tokenizer
 
+from feedloom.llm.batches import offsets_of, take_ragged
+
 NO_RANK = np.iinfo(np.int64).max
 # Code points below this kept their letter and number classes in all Unicode versions in use.
 SETTLED = "ɐ"
@@ -84,9 +86,10 @@ class ByteBPE:
         word = np.repeat(np.arange(len(words)), lengths)
         counts, done = lengths.copy(), []
         place = np.arange(len(ids))
-        while len(ids) > 1:
-            rank = np.full(len(ids), NO_RANK)
-            rank[:-1] = np.where(word[:-1] == word[1:], self.rank_of(ids[:-1], ids[1:]), NO_RANK)
+        rank = np.full(len(ids), NO_RANK)  # of each symbol with the next one of its word
+        fresh = np.flatnonzero(word[:-1] == word[1:])
+        while len(ids):
+            rank[fresh] = self.rank_of(ids[fresh], ids[fresh + 1])
             heads = np.flatnonzero(np.r_[True, word[1:] != word[:-1]])
             best = np.repeat(np.minimum.reduceat(rank, heads), np.diff(np.r_[heads, len(ids)]))
             live = best != NO_RANK
@@ -103,7 +106,11 @@ class ByteBPE:
             ids[join] = self.merged[rank[join]]
             gone = np.r_[False, join[:-1]]
             counts -= np.bincount(word[gone], minlength=len(words))
-            ids, word, place = ids[~gone], word[~gone], place[~gone]
+            stays = ~gone
+            ids, word, place, rank, join = (x[stays] for x in (ids, word, place, rank, join))
+            touched = join | np.r_[join[1:], False]
+            rank[touched] = NO_RANK
+            fresh = np.flatnonzero(touched[:-1] & (word[:-1] == word[1:]))
         done.append((place, ids))
         places, values = (np.concatenate(x) for x in zip(*done))
         return values[np.argsort(places)], counts
@@ -115,6 +122,23 @@ def load(text: str) -> ByteBPE:
     return ByteBPE(text)
 
 
+def encode_pieces(tables: ByteBPE, new: list) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all pieces in one array, and the number of ids of each piece."""
+    distinct: dict[bytes, int] = {}
+    words = [[distinct.setdefault(w, len(distinct)) for w in ([p] if isinstance(p, int) else tables.pre_tokens(text_of(p)))] for p in new]
+    plain = [w for w in distinct if not isinstance(w, int)]
+    ids, counts = tables.merge(plain)
+    lengths = np.ones(len(distinct), np.int64)
+    starts = np.zeros(len(distinct), np.int64)
+    at = np.array([distinct[w] for w in plain], np.int64)
+    lengths[at], starts[at] = counts, offsets_of(counts)[:-1]
+    special = [w for w in distinct if isinstance(w, int)]
+    starts[[distinct[w] for w in special]] = len(ids) + np.arange(len(special))
+    flat = np.array([w for ws in words for w in ws], np.int64)
+    ends = offsets_of(lengths[flat])[offsets_of([len(ws) for ws in words])]
+    return take_ragged(np.concatenate([ids, np.array(special, np.int64)]), starts, lengths, flat), np.diff(ends)
+
+
 def pieces(text: str) -> list[str]:
     """The text cut before each space that a non-space follows; no pre-token crosses such a cut.
 

@@ -9,6 +9,7 @@ so the choice of words changes the speed and never the ids.
 from __future__ import annotations
 
 import io
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,7 @@ from feedloom.llm.batches import add_columns, offsets_of, take_ragged
 from feedloom.storage import fresh_dir
 
 MAX_WORDS = 50_000
+MAX_PIECES = 800_000
 MAX_WORD_BYTES = 64
 
 
@@ -115,6 +117,44 @@ class Transducer:
         return found
 
 
+class Memory:
+    """The ids of every piece of text met so far, looked up in the lexicon or else merged."""
+
+    def __init__(self, vocabulary: str, lexicon: str):
+        self.tables, self.lexicon, self.seen = bpe.load(vocabulary), Transducer.map_file(lexicon), bpe.Pieces(MAX_PIECES)
+        self.forget()
+
+    def forget(self) -> None:
+        self.ids, self.starts, self.lengths = np.array(self.lexicon.ids), np.zeros(0, np.int64), np.zeros(0, np.int64)
+
+    def learn(self, new: list) -> None:
+        found = self.lexicon.find([b"" if isinstance(p, int) else bpe.text_of(p).encode() for p in new])
+        starts, lengths = np.zeros(len(new), np.int64), np.zeros(len(new), np.int64)
+        known, other = np.flatnonzero(found >= 0), np.flatnonzero(found < 0)
+        starts[known] = self.lexicon.offsets[found[known]]
+        lengths[known] = self.lexicon.offsets[found[known] + 1] - starts[known]
+        ids, counts = bpe.encode_pieces(self.tables, [new[i] for i in other])
+        starts[other], lengths[other] = len(self.ids) + offsets_of(counts)[:-1], counts
+        self.ids = np.concatenate([self.ids, ids.astype(np.int32)])
+        self.starts, self.lengths = np.r_[self.starts, starts], np.r_[self.lengths, lengths]
+
+    def encode(self, texts: list[str | None]) -> pa.Array:
+        if self.seen.trim():
+            self.forget()
+        numbers = [self.seen.numbers(t, self.tables.parts) if t else np.zeros(0, np.int64) for t in texts]
+        self.learn(self.seen.take_new())
+        pieces = np.concatenate([*numbers, np.zeros(0, np.int64)])
+        ends = offsets_of(self.lengths[pieces])[offsets_of([len(n) for n in numbers])]
+        ids = take_ragged(self.ids, self.starts, self.lengths, pieces)
+        return pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(ids))
+
+
+@lru_cache(maxsize=1)
+def _memory(vocabulary: str, lexicon: str) -> Memory:
+    """The memory of this Python worker, kept from task to task."""
+    return Memory(vocabulary, lexicon)
+
+
 def write_file(spark: SparkSession, path: str, data: bytes) -> None:
     target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     out = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(target)
@@ -134,44 +174,20 @@ def encode(docs: DataFrame, vocabulary: str, text: str = "text", keep: list[str]
         model = f.read()
     tables = bpe.ByteBPE(model)
     words = frequent_words(docs, text)
-    outputs = encode_pieces(tables, words)
-    lexicon = Transducer.compile({bpe.text_of(w).encode(): ids for w, ids in zip(words, outputs)})
+    ids, counts = bpe.encode_pieces(tables, words)
+    lexicon = Transducer.compile({bpe.text_of(w).encode(): x for w, x in zip(words, np.split(ids, np.cumsum(counts)))})
     path = fresh_dir(spark, "lexicon") + ".npy"
     write_file(spark, path, lexicon.to_bytes())
     spark.sparkContext.addFile(path)
     name, shared = path.rsplit("/", 1)[1], spark.sparkContext.broadcast(model)
 
     def begin():
-        tables, lexicon = bpe.load(shared.value), Transducer.map_file(SparkFiles.get(name))
-
-        def run(texts: pa.Array):
-            seen = bpe.Pieces()
-            numbers = [seen.numbers(t, tables.parts) if t else np.zeros(0, np.int64) for t in texts.to_pylist()]
-            distinct = seen.take_new()
-            found = lexicon.find([b"" if isinstance(p, int) else bpe.text_of(p).encode() for p in distinct])
-            other = np.flatnonzero(found < 0)
-            merged = encode_pieces(tables, [distinct[i] for i in other])
-            values = np.concatenate([lexicon.ids, *merged]).astype(np.int32)
-            starts, lengths = lexicon.offsets[found].astype(np.int64), np.diff(lexicon.offsets)[found].astype(np.int64) if len(lexicon.offsets) > 1 else np.zeros(len(found), np.int64)
-            lengths[other] = [len(x) for x in merged]
-            starts[other] = len(lexicon.ids) + offsets_of(lengths[other])[:-1]
-            pieces = np.concatenate([*numbers, np.zeros(0, np.int64)])
-            ends = offsets_of(lengths[pieces])[offsets_of([len(n) for n in numbers])]
-            return [pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(take_ragged(values, starts, lengths, pieces)))]
-
-        return run
+        memory = _memory(shared.value, SparkFiles.get(name))
+        return lambda texts: [memory.encode(texts.to_pylist())]
 
     return add_columns(docs, text, "ids array<int>", begin, keep)
 
 
-def encode_pieces(tables: bpe.ByteBPE, pieces: list) -> list[np.ndarray]:
-    """The ids of each piece, by exact merging."""
-    words = [[] if isinstance(p, int) else tables.pre_tokens(bpe.text_of(p)) for p in pieces]
-    ids, counts = tables.merge([w for ws in words for w in ws])
-    ends = offsets_of(counts)[offsets_of([len(ws) for ws in words])]
-    return [np.array([p]) if isinstance(p, int) else ids[a:b] for p, a, b in zip(pieces, ends, ends[1:])]
-
-
 def decode(encoded: DataFrame, vocabulary: str, ids: str = "ids", keep: list[str] | None = None) -> DataFrame:
     """``encoded`` with ``decoded``, the text that each list of ids stands for.
 

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+from array import array
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +18,17 @@ from feedloom.llm.batches import add_columns
 from feedloom.llm.bpe import pieces, tokenizer_file
 from feedloom.storage import fresh_dir
 
-MAX_PIECES = 400_000
+MAX_PIECES = 800_000
+
+
+@lru_cache(maxsize=1)
+def _tokenizer(text: str) -> tuple[Tokenizer, dict[str, bytes]]:
+    """A tokenizer and the ids of the words it has met, kept by the Python worker."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    tokenizer = Tokenizer.from_str(text)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer, {}
 
 
 def tokenise(docs: DataFrame, vocabulary: str, end_id: int, text: str = "text", keep: list[str] | None = None) -> DataFrame:
@@ -24,16 +36,13 @@ def tokenise(docs: DataFrame, vocabulary: str, end_id: int, text: str = "text",
     integers, ``doc_tokens``, their number, and ``before``, the tokens of earlier rows of the task.
 
     For vocabularies whose tokens never hold or look past white space. The tokenizer encodes each
-    distinct word once per task, which remembers at most ``MAX_PIECES`` words.
+    distinct word once per Python worker, which remembers at most ``MAX_PIECES`` words.
     """
     with open(vocabulary, encoding="utf-8") as f:
         shared = docs.sparkSession.sparkContext.broadcast(f.read())
 
     def begin():
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokenizer, known, total = Tokenizer.from_str(shared.value), {}, 0
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
+        (tokenizer, known), total = _tokenizer(shared.value), 0
         end = np.array([end_id], "<u4").tobytes()
 
         def run(texts: pa.Array):
@@ -43,7 +52,7 @@ def tokenise(docs: DataFrame, vocabulary: str, end_id: int, text: str = "text",
             split = [pieces(t) if t else [] for t in texts.to_pylist()]
             new = list({p for ps in split for p in ps if p not in known})
             for piece, encoding in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                known[piece] = np.array(encoding.ids, "<u4").tobytes()
+                known[piece] = array("I", encoding.ids).tobytes()
             ids = [b"".join([*map(known.__getitem__, ps), end]) for ps in split]
             sizes = np.array([len(x) // 4 for x in ids])
             ends = total + np.cumsum(sizes)

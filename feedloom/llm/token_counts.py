@@ -2,15 +2,36 @@
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedloom.llm import bpe
 from feedloom.llm.batches import add_columns
 
-MAX_PIECES = 400_000
+MAX_PIECES = 800_000
+
+
+class Memory:
+    """The number of tokens of every piece of text met so far."""
+
+    def __init__(self, vocabulary: str):
+        self.tables, self.seen, self.lengths = bpe.load(vocabulary), bpe.Pieces(MAX_PIECES), np.zeros(0, np.int64)
+
+    def count(self, texts: list[str | None]) -> np.ndarray:
+        if self.seen.trim():
+            self.lengths = np.zeros(0, np.int64)
+        numbers = [self.seen.numbers(t, self.tables.parts) if t else None for t in texts]
+        self.lengths = np.r_[self.lengths, bpe.encode_pieces(self.tables, self.seen.take_new())[1]]
+        return np.array([0 if n is None else self.lengths[n].sum() for n in numbers], np.int64)
+
+
+@lru_cache(maxsize=1)
+def _memory(vocabulary: str) -> Memory:
+    """The memory of this Python worker, kept from task to task."""
+    return Memory(vocabulary)
 
 
 def count_tokens(docs: DataFrame, vocabulary: str, text: str = "text", keep: list[str] | None = None) -> DataFrame:
@@ -25,32 +46,12 @@ def count_tokens(docs: DataFrame, vocabulary: str, text: str = "text", keep: lis
         model = docs.sparkSession.sparkContext.broadcast(f.read())
 
     def begin():
-        tables = bpe.load(model.value)
-        seen, lengths = bpe.Pieces(MAX_PIECES), np.zeros(0, np.int64)
-
-        def count(texts: pa.Array):
-            nonlocal lengths
-            if seen.trim():
-                lengths = np.zeros(0, np.int64)
-            numbers = [seen.numbers(t, tables.parts) if t else None for t in texts.to_pylist()]
-            lengths = np.r_[lengths, piece_lengths(tables, seen.take_new())]
-            return [np.array([0 if n is None else lengths[n].sum() for n in numbers], np.int64)]
-
-        return count
+        memory = _memory(model.value)
+        return lambda texts: [memory.count(texts.to_pylist())]
 
     return add_columns(docs, text, "n_tokens long", begin, keep)
 
 
-def piece_lengths(tables: bpe.ByteBPE, new: list) -> np.ndarray:
-    """Tokens in each piece; a special token is one."""
-    distinct: dict[bytes, int] = {}
-    words = [[] if isinstance(p, int) else [distinct.setdefault(w, len(distinct)) for w in tables.pre_tokens(bpe.text_of(p))] for p in new]
-    _, counts = tables.merge(list(distinct))
-    owner = np.repeat(np.arange(len(new)), [len(ws) for ws in words])
-    sums = np.bincount(owner, counts[np.array([w for ws in words for w in ws], np.int64)], len(new)).astype(np.int64)
-    return sums + np.array([isinstance(p, int) for p in new], np.int64)
-
-
 def token_budget(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None, limit: int = 1024) -> DataFrame:
     """Bytes and tokens of every document, and whether it exceeds a context of ``limit`` tokens."""
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
