@@ -1,9 +1,12 @@
 """Column functions over message payloads: decoding, parsing and classification.
 
-Payloads are parsed once with Spark's permissive JSON reader. With partial results on, a leaf
-whose JSON value does not fit its declared type becomes NULL while its siblings survive; a
-``results`` value that is not an array of objects (or nulls) becomes NULL, so the message gives
-no people. The corrupt-record column flags every message that lost something that way.
+Payloads are parsed with Spark's permissive JSON reader, as one member of an object whose last
+member is ``"end": true``. Only if the reader gets that far is the payload one whole JSON value;
+text that is cut off, goes on after the value or is not JSON gives nothing. A leaf whose value does
+not fit its declared type becomes NULL while its siblings survive; a ``results`` value that is not an
+array of objects (or nulls) becomes NULL, so the message gives no people. The corrupt-record column
+flags every message that lost something. Leaves survive one by one only while
+``spark.sql.json.enablePartialResults`` is on, which is Spark's default.
 """
 
 from __future__ import annotations
@@ -18,17 +21,23 @@ CORRUPT = "_corrupt_record"
 
 # Options for the envelope parse. Naming the corrupt-record column keeps type errors visible
 # even when only the flag is selected.
-PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
+PARSE_OPTIONS = {
+    "mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT,
+    "allowSingleQuotes": "false", "allowNonNumericNumbers": "false",
+}
 
 
-def envelope_schema(int_postcode: bool = False) -> T.StructType:
-    """``{results: [person]}`` plus the corrupt-record column."""
-    return T.StructType(
-        [
-            T.StructField("results", T.ArrayType(person_schema(int_postcode))),
-            T.StructField(CORRUPT, T.StringType()),
-        ]
+def _parsed(text: Column, kind: T.DataType) -> Column:
+    """``struct<value, end, _corrupt_record>`` of a text; ``end`` is true for one whole JSON value."""
+    schema = T.StructType(
+        [T.StructField("value", kind), T.StructField("end", T.BooleanType()), T.StructField(CORRUPT, T.StringType())]
     )
+    return F.from_json(F.concat(F.lit('{"value":'), text, F.lit(',"end":true}')), schema, PARSE_OPTIONS)
+
+
+def is_json(text: Column) -> Column:
+    """True when the text is one whole JSON value of any kind; NULL counts as false."""
+    return F.coalesce(_parsed(text, T.StringType())["end"], F.lit(False))
 
 
 def decode_payload(value: Column | str = "value") -> Column:
@@ -39,7 +48,18 @@ def decode_payload(value: Column | str = "value") -> Column:
 def parse_envelope(json_value: Column | str = "json_value", int_postcode: bool = False) -> Column:
     """Parse payload text into ``struct<results: array<person>, _corrupt_record: string>``."""
     col = F.col(json_value) if isinstance(json_value, str) else json_value
-    return F.from_json(col, envelope_schema(int_postcode), PARSE_OPTIONS)
+    envelope = T.StructType([T.StructField("results", T.ArrayType(person_schema(int_postcode)))])
+
+    def checked(parsed: Column) -> Column:
+        whole = F.coalesce(parsed["end"], F.lit(False))
+        lost = parsed[CORRUPT].isNotNull() | ~whole | parsed["value"].isNull()
+        return F.struct(
+            F.when(whole, parsed["value"]["results"]).alias("results"),
+            F.when((F.octet_length(col) > 0) & lost, col).alias(CORRUPT),
+        )
+
+    # The array holds the parsed value, so that it is computed once for all its uses.
+    return F.transform(F.array(_parsed(col, envelope)), checked)[0]
 
 
 def is_json_object_text(json_value: Column) -> Column:
@@ -60,7 +80,7 @@ def rejection_reason(json_value: Column, envelope: Column) -> Column:
         F.when(json_value.isNull(), F.lit("null_value"))
         .when(F.octet_length(json_value) == 0, F.lit("empty_value"))
         .when(results.isNotNull() & (F.size(results) > 0), F.lit(None).cast("string"))
-        .when(F.try_parse_json(json_value).isNull(), F.lit("not_json"))
+        .when(~is_json(json_value), F.lit("not_json"))
         .when(~is_json_object_text(json_value), F.lit("not_object"))
         .when(results.isNull() & ~flagged, F.lit("no_results"))
         .when(results.isNull(), F.lit("bad_results"))

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from feedloom.functions.payload import int_as_text
 from feedloom.operators import audit, store_checks
@@ -22,7 +23,7 @@ from feedloom.sinks.archive import read_archive, write_archive
 from feedloom.sinks.stores import DOC_SCHEMA, DocumentStore, RelationalStore
 from feedloom.sources import api
 from feedloom.sources.log import LOG_SCHEMA, publish, read_log, read_log_stream, with_event_time
-from feedloom.storage import fresh_dir
+from feedloom.storage import fresh_dir, read_or_empty
 from feedloom.streaming.fanout import Fanout, drain, quarantine_rows
 
 
@@ -31,7 +32,7 @@ def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def log_of(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_log(spark, f"{tables_dir}/person_log.parquet", min_partitions=spark.sparkContext.defaultParallelism)
+    return read_log(spark, f"{tables_dir}/person_log.parquet")
 
 
 def store_tables(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
@@ -272,15 +273,23 @@ def incremental_load(spark, tables_dir):
     stop = ranks.join(sizes, ["topic", "partition"]).where(F.col("_r") <= F.floor(F.col("_n") / 2))
     stop = stop.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("_stop"))
     first = log.join(stop, ["topic", "partition"]).where(F.col("offset") < F.col("_stop")).drop("_stop")
+    offsets = "topic string, partition int, next_offset bigint"
+
+    def record(part: DataFrame, run: int) -> None:
+        """Keep where the next run starts, once a run's people are stored."""
+        ends = part.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("next_offset"))
+        ends.write.mode("overwrite").parquet(f"{offsets_path}/run={run}")
+
     run1 = load_relational(store, first)
-    stop.select("topic", "partition", F.col("_stop").alias("next_offset")).write.mode("overwrite").parquet(
-        f"{offsets_path}/run=1"
-    )
-    resume = spark.read.parquet(f"{offsets_path}/run=1").select("topic", "partition", "next_offset")
+    if run1.people is not None:
+        record(first, 1)
+    resume = read_or_empty(spark, offsets_path, T._parse_datatype_string(offsets))
     rest = log.join(F.broadcast(resume), ["topic", "partition"], "left").where(
         F.col("next_offset").isNull() | (F.col("offset") >= F.col("next_offset"))
     ).drop("next_offset")
     run2 = load_relational(store, rest)
+    if run2.people is not None:
+        record(rest, 2)
     parts = []
     for n, run in ((1, run1), (2, run2)):
         if run.people is not None:

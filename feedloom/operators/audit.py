@@ -61,7 +61,8 @@ def repeated_payloads(log: DataFrame) -> DataFrame:
     rows = log.where(F.col("value").isNotNull()).select(
         "partition", "offset", F.sha2(F.col("value"), 256).alias("_digest")
     )
-    first = rows.groupBy("_digest").agg(F.min(F.struct("partition", "offset")).alias("_first"))
+    first = rows.groupBy("_digest").agg(F.min(F.struct("partition", "offset")).alias("_first"), F.count("*").alias("_n"))
+    first = first.where("_n > 1")
     return (
         rows.join(first, "_digest")
         .where(F.struct("partition", "offset") != F.col("_first"))
@@ -76,10 +77,10 @@ def producer_volume(log: DataFrame) -> DataFrame:
     per_key = log.select("key", people_in(env["results"]).alias("_people")).groupBy("key").agg(
         F.count(F.lit(1)).alias("messages"), F.sum("_people").cast("long").alias("people")
     )
-    total = F.sum("messages").over(Window.partitionBy(F.lit(0)))
-    return per_key.select(
+    total = log.agg(F.count(F.lit(1)).alias("_total"))
+    return per_key.crossJoin(F.broadcast(total)).select(
         F.col("key").cast("string").alias("producer"), "messages", "people",
-        (F.col("messages") / total).alias("share"),
+        (F.col("messages") / F.col("_total")).alias("share"),
     )
 
 
@@ -113,9 +114,10 @@ def approx_distinct(col: str, lg_k: int) -> Column:
     """HLL sketch estimate of distinct non-NULL values; relative standard error about 1.04/2^(lg_k/2).
 
     The sketch is one compact binary buffer per group, merged map-side, so its cost per row
-    does not grow with the precision asked for.
+    does not grow with the precision asked for. Sketches ignore empty strings, so each value gets
+    the same first character.
     """
-    return F.hll_sketch_estimate(F.hll_sketch_agg(F.col(col), lg_k)).cast("double")
+    return F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("="), F.col(col)), lg_k)).cast("double")
 
 
 def approx_distinct_usernames(log: DataFrame, lg_k: int = 14) -> DataFrame:

@@ -64,10 +64,4 @@ def flatten_people(log: DataFrame, int_postcode: bool = False, with_topic: bool
 
 def people_in(results: F.Column) -> F.Column:
     """Length of a parsed ``results`` array, 0 when it is NULL."""
-    return F.when(results.isNull(), F.lit(0)).otherwise(F.size(results))
-
-
-def people_per_message(log: DataFrame) -> DataFrame:
-    """partition, offset and the number of people the message gives (0 when none)."""
-    env = parse_envelope(decode_payload("value"))
-    return log.select("topic", "partition", "offset", people_in(env["results"]).alias("people"))
+    return F.coalesce(F.array_size(results), F.lit(0))

@@ -97,7 +97,6 @@ STRUCT_PATHS = [
     "dob",
     "registered",
 ]
-INT_PATHS_DEFAULT = ["location.street.number", "dob.age", "registered.age"]
 INT_PATHS_INT_POSTCODE = ["location.street.number", "location.postcode", "dob.age", "registered.age"]
 
 

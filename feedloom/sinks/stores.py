@@ -61,6 +61,11 @@ class _CommitLog:
     def committed_source(self, source: str) -> bool:
         return not self.loads().where(F.col("source") == source).isEmpty()
 
+    def committed_elsewhere(self, name: str, run: str) -> bool:
+        """Whether a load tagged ``name:...`` belongs to another run than ``name:run``."""
+        mine = F.col("source").startswith(f"{name}:{run}:")
+        return not self.loads().where(F.col("source").startswith(f"{name}:") & ~mine).isEmpty()
+
     def commit(self, load_id: int, first_id, last_id, rows: int, source: str | None) -> None:
         marker = self.spark.createDataFrame([(load_id, first_id, last_id, rows, source)], LOADS_SCHEMA)
         marker.drop("load_id").write.mode("overwrite").parquet(f"{self.loads_path}/load_id={load_id}")
@@ -191,17 +196,13 @@ class DocumentStore(_CommitLog):
     def read(self) -> DataFrame:
         """The collection: for each _id, the document of the latest committed load holding it.
 
-        A single committed load is read as it is; otherwise the documents are grouped by _id,
-        whose SHA-256 values spread evenly over the shuffle.
+        The SHA-256 values of _id spread evenly over the shuffle.
         """
         full = T.StructType(DOC_SCHEMA.fields + [T.StructField("load_id", T.LongType())])
-        summary = self.loads().agg(F.count(F.lit(1)).alias("n")).first()
-        if not summary.n or not exists(self.spark, self.docs_path()):
+        if not exists(self.spark, self.docs_path()):
             return self.spark.createDataFrame([], DOC_SCHEMA)
         df = self.spark.read.schema(full).parquet(self.docs_path())
         df = df.join(F.broadcast(self.loads().select("load_id")), "load_id", "left_semi")
-        if summary.n == 1:
-            return df.drop("load_id")
         return df.groupBy("_id").agg(F.max_by("document", "load_id").alias("document"))
 
     def count(self) -> int:

@@ -25,29 +25,22 @@ LOG_SCHEMA = T.StructType(
 LOG_COLUMNS = [f.name for f in LOG_SCHEMA.fields]
 
 
-def read_log(spark: SparkSession, path: str | None = None, fmt: str = "parquet", options: dict | None = None,
-             min_partitions: int | None = None) -> DataFrame:
+def read_log(spark: SparkSession, path: str | None = None, fmt: str = "parquet", options: dict | None = None) -> DataFrame:
     """Bounded scan of the whole log, earliest to latest offset, with the log's own columns.
 
     For ``fmt="kafka"`` pass ``subscribe`` and ``kafka.bootstrap.servers`` in ``options``;
-    ``startingOffsets``/``endingOffsets`` default to the whole topic. ``min_partitions`` spreads a
-    log with fewer splits (few large files, few topic partitions) over at least that many tasks,
-    so that parsing uses every core; a log with more splits is left as it is.
+    ``startingOffsets``/``endingOffsets`` default to the whole topic. The number of tasks follows the
+    scan: ``minPartitions`` for Kafka, ``spark.sql.files.maxPartitionBytes`` for files.
     """
     options = dict(options or {})
     if fmt == "kafka":
         options.setdefault("startingOffsets", "earliest")
         options.setdefault("endingOffsets", "latest")
-        if min_partitions:
-            options.setdefault("minPartitions", str(min_partitions))
         return spark.read.format("kafka").options(**options).load().select(*LOG_COLUMNS)
     reader = spark.read.format(fmt).options(**options)
     if fmt != "parquet":
         reader = reader.schema(LOG_SCHEMA)
-    log = reader.load(path).select(*LOG_COLUMNS)
-    if min_partitions and log.rdd.getNumPartitions() < min_partitions:
-        log = log.repartition(min_partitions)
-    return log
+    return reader.load(path).select(*LOG_COLUMNS)
 
 
 def read_log_stream(spark: SparkSession, path: str | None = None, fmt: str = "parquet", options: dict | None = None) -> DataFrame:

@@ -5,8 +5,10 @@ from collections import Counter
 
 import bruteforce as bf
 from conftest import bag, rows_of
+from pyspark.sql import functions as F
 
 from feedloom import jobs
+from feedloom.functions.payload import is_json, parse_envelope
 
 
 def _log_rows(tables_dir):
@@ -51,12 +53,35 @@ def test_parse_envelope_counts(spark, tables_dir):
     assert got == expected
 
 
-def test_flagged_marks_corrupt_messages_only(spark, tables_dir):
-    for r in jobs.envelope_report(spark, tables_dir).collect():
-        if r.flagged:
-            continue
-        # An unflagged message either gives people or is a harmless shape (null, empty, no results).
-        assert r.people >= 0
+def test_only_whole_json_gives_people(spark):
+    # Payloads made up for this test: what each gives, and whether the parse reports a loss.
+    person = '{"gender": "x"}'
+    cases = [
+        ('{"results": [%s]}' % person, 1, False),
+        (' {"results": [%s, null]} ' % person, 2, False),
+        ('{"results": []}', 0, False),
+        ('{"a": 1}', 0, False),
+        ("", 0, False),
+        (None, 0, False),
+        ("{'results': [{'gender': 'x'}]}", 0, True),
+        ('{"results": [{"phone": NaN}]}', 0, True),
+        ('{"results": [%s]} trailing' % person, 0, True),
+        ('{"results": [%s]' % person, 0, True),
+        ('[{"results": [%s]}]' % person, 0, True),
+        ("   ", 0, True),
+        ('{"results": [{"name": 3, "gender": "x"}]}', 1, True),
+    ]
+    rows = spark.createDataFrame([(i, c[0]) for i, c in enumerate(cases)], "i int, t string")
+    parsed = rows.select("i", parse_envelope("t").alias("e")).collect()
+    assert {r.i: (len(r.e.results or []), r.e._corrupt_record is not None) for r in parsed} == {
+        i: c[1:] for i, c in enumerate(cases)
+    }
+
+
+def test_is_json(spark):
+    cases = {'{"a":1}': True, '{"a":1,"a":2}': True, "3": True, '"x"': True, "null": True, '{"a":1} x': False, "": False, "<html>": False, '{"a":': False}
+    rows = spark.createDataFrame([(t,) for t in cases], "t string")
+    assert {r.t: r.ok for r in rows.select("t", is_json(F.col("t")).alias("ok")).collect()} == cases
 
 
 def test_documents_keep_nulls(spark, tables_dir):
