@@ -73,3 +73,16 @@ def test_stream_side_outputs(spark, tables_dir):
     assert flat.count() == len(_expected_people(tables_dir))
     q = spark.read.parquet(f"{root}/q").where(F.col("reason").isNotNull()).count()
     assert q == sum(bf.rejection(r["value"]) is not None for r in rows_of(tables_dir, "person_log"))
+
+
+def test_new_checkpoint_over_a_grown_log_adds_only_new_people(spark, data_root):
+    tables_dir, folder = f"{data_root}/sf0.01", fresh_dir(spark, "grown-log")
+    log = read_log(spark, f"{tables_dir}/person_log.parquet")
+    store, documents = RelationalStore(spark, fresh_dir(spark, "tables")), DocumentStore(spark, fresh_dir(spark, "documents"))
+    for odd in (0, 1):
+        log.where(F.col("offset") % 2 == odd).coalesce(1).write.mode("append").parquet(folder)
+        _drain(spark, folder, Fanout("people", tables=store, documents=documents), fresh_dir(spark, "checkpoint"))
+    people = len(_expected_people(tables_dir))
+    stored = store.lineage().select("partition", "offset", "pos")
+    assert people > 0 and stored.count() == stored.distinct().count() == people
+    assert store.read("users").count() == documents.count() == people
