@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
@@ -62,10 +63,12 @@ def summary(marginals: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.stack([np.ones(len(sizes)), most, np.log1p(total)], 1)
 
 
-def evidence_of(texts: list[list[bytes]], labels: np.ndarray) -> dict[bytes, int]:
+def evidence_of(texts: Iterable[list[bytes]], labels: np.ndarray) -> dict[bytes, int]:
     """The class of evidence of each word that at least four documents hold."""
     n = [int((labels == y).sum()) for y in (0, 1)]
-    counts = [Counter(w for t, x in zip(texts, labels) if x == y for w in set(t)) for y in (0, 1)]
+    counts: list[Counter] = [Counter(), Counter()]
+    for text, label in zip(texts, labels):
+        counts[label].update(set(text))
     found = {}
     for word in counts[0].keys() | counts[1].keys():
         clean, toxic = counts[0][word], counts[1][word]
@@ -84,16 +87,17 @@ def fit(sample: list[tuple[str, int]], toxic_share: float) -> ToxicityModel:
     others are clean. A logistic regression turns a text's marginals into its score;
     ``toxic_share`` corrects for the sample's own share of toxic texts.
     """
-    texts, labels = [words_of(t) for t, _ in sample], np.array([y for _, y in sample], np.int64)
-    stems = evidence_of([[w[:STEM] for w in t] for t in texts], labels)
-    words = {w: max(c, stems.get(w[:STEM], UNSEEN)) for w, c in evidence_of(texts, labels).items()}
+    labels = np.array([y for _, y in sample], np.int64)
+    stems = evidence_of(([w[:STEM] for w in words_of(t)] for t, _ in sample), labels)
+    words = {w: max(c, stems.get(w[:STEM], UNSEEN)) for w, c in evidence_of((words_of(t) for t, _ in sample), labels).items()}
     model = ToxicityModel(words, stems, crf.ChainCRF(*np.zeros((3, 2, 2))), np.zeros(3))
-    classes = [np.array([model.class_of(w) for w in t], np.int64) for t in texts[:CHAIN_TEXTS]]
+    classes = [np.array([model.class_of(w) for w in words_of(t)], np.int64) for t, _ in sample[:CHAIN_TEXTS]]
     flat = np.concatenate([*classes, np.zeros(0, np.int64)])
     owner = np.repeat(labels[:CHAIN_TEXTS], [len(c) for c in classes])
     lengths = np.array([min(SEQUENCE, len(c) - a) for c in classes for a in range(0, len(c), SEQUENCE)], np.int64)
     model.chain = crf.fit(np.eye(len(EVIDENCE) + 1)[flat], lengths, ((flat == len(EVIDENCE)) & (owner == 1)).astype(np.int64), rounds=40)
-    rows = summary(*model.word_marginals(texts))
+    some = [sample[i : i + 50] for i in range(0, len(sample), 50)]  # a few at a time, to bound memory
+    rows = np.concatenate([summary(*model.word_marginals([words_of(t) for t, _ in part])) for part in some] or [np.zeros((0, 3))])
     share = labels.mean() if len(labels) else 0.5
     importance = np.where(labels == 1, toxic_share / max(share, 1e-9), (1 - toxic_share) / max(1 - share, 1e-9))
     for _ in range(30):  # Newton steps of a weighted logistic regression
