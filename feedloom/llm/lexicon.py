@@ -22,7 +22,7 @@ from feedloom.llm.batches import add_columns, offsets_of, take_ragged
 from feedloom.storage import fresh_dir
 
 MAX_WORDS = 50_000
-MAX_PIECES = 800_000
+MAX_PIECES = 500_000
 MAX_WORD_BYTES = 64
 
 

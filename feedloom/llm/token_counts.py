@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from feedloom.llm import bpe
 from feedloom.llm.batches import add_columns
 
-MAX_PIECES = 800_000
+MAX_PIECES = 500_000
 
 
 class Memory:
