@@ -28,6 +28,9 @@ MAX_FREQUENT = 100_000
 # Sides of joins up to this many rows of two numbers are broadcast; larger ones are shuffled.
 MAX_BROADCAST_ROWS = 1_000_000
 MIX = np.uint64(0x9E3779B97F4A7C15)
+BINS = np.arange(64, dtype=np.uint64) << np.uint64(58)
+# Sketches of sets with similarity 0.75 differ in about 8 of 64 bits, those of unrelated sets in 32.
+MAX_SKETCH_BITS = 18
 
 
 def shingles(text: str | None) -> np.ndarray:
@@ -64,8 +67,9 @@ def frequent_shingles(docs: DataFrame, text: str) -> np.ndarray:
 
 
 def ordered_sets(docs: DataFrame, text: str, keep: list[str]) -> DataFrame:
-    """Each text's shingles in the order of the index, a digest of the set, and the shingles that are
-    least under ``LEADERS`` different hashes, which choose its leaders."""
+    """Each text's shingles in the order of the index, a digest of the set, the shingles that are
+    least under ``LEADERS`` different hashes, which choose its leaders, and a sketch: one bit of the
+    least shingle in each of 64 ranges."""
     frequent = frequent_shingles(docs, text)
     order = np.argsort(frequent)
     shared = docs.sparkSession.sparkContext.broadcast((frequent[order], order))
@@ -76,22 +80,23 @@ def ordered_sets(docs: DataFrame, text: str, keep: list[str]) -> DataFrame:
         def one(text: str | None):
             found = shingles(text)
             if not len(found):
-                return [], None, []
+                return [], None, [], None
             digest = xxhash.xxh3_128_digest(found.tobytes())
             keys = [int(((found ^ (found >> np.uint64(29 + k))) * (MIX + np.uint64(2 * k))).min().view(np.int64)) for k in range(LEADERS)]
+            lowest = found[np.searchsorted(found, BINS) % len(found)]
+            sketch = int(np.packbits((lowest * MIX) >> np.uint64(63) == 1).view(np.int64)[0])
             if len(known):
                 at = np.minimum(np.searchsorted(known, found), len(known) - 1)
                 often = known[at] == found
                 found = np.concatenate([found[~often], found[often][np.argsort(place[at[often]])]])
-            return found.view(np.int64), digest, keys
+            return found.view(np.int64), digest, keys, sketch
 
         def run(texts: pa.Array):
-            sets, digests, keys = zip(*map(one, texts.to_pylist()))
-            return [sets, digests, keys]
+            return list(zip(*map(one, texts.to_pylist())))
 
         return run
 
-    return add_columns(docs, text, "shingles array<bigint>, digest binary, leaders array<bigint>", begin, keep)
+    return add_columns(docs, text, "shingles array<bigint>, digest binary, leaders array<bigint>, sketch bigint", begin, keep)
 
 
 def _stored(df: DataFrame, name: str) -> DataFrame:
@@ -125,8 +130,8 @@ def groups_of(links: DataFrame) -> DataFrame:
 
 
 def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs ``a``, ``b`` whose sets are similar enough."""
-    pairs = _stored(pairs.distinct(), "pairs")
+    """Those of the distinct pairs ``a``, ``b`` whose sets are similar enough."""
+    pairs = _stored(pairs, "pairs")
     ends = _small(pairs.select(F.explode(F.array("a", "b")).alias("row")).distinct())
     needed = sets.join(ends, "row", "left_semi").select("row", "shingles")
     first = needed.select(F.col("row").alias("a"), F.col("shingles").alias("x"))
@@ -163,12 +168,13 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     sets = _stored(sets, "sets").withColumn("n", F.size("shingles"))
     # Equal sets are one: the one that comes first stands for all.
     equal = _stored(sets.where("n > 0").groupBy("digest").agg(F.min("row").alias("row")), "equal")
-    one_each = sets.where("n > 0").select("row", "n", "leaders", "digest").join(equal, ["digest", "row"], "left_semi")
+    one_each = sets.where("n > 0").select("row", "leaders", "sketch", "digest").join(equal, ["digest", "row"], "left_semi")
 
-    led = one_each.select("row", F.explode("leaders").alias("leader"))
-    heads = led.groupBy("leader").agg(F.min("row").alias("b"), F.count("*").alias("size")).where("size > 1")
-    near = _linked(led.join(heads, "leader").where("row != b").select(F.col("row").alias("a"), "b"), sets)
-    near = _stored(near, "near")
+    # Sketches only save comparisons here: links that they miss are found through the index below.
+    led = one_each.select("row", "sketch", F.explode("leaders").alias("leader"))
+    heads = led.groupBy("leader").agg(F.min(F.struct("row", "sketch")).alias("head"), F.count("*").alias("size")).where("size > 1")
+    alike = led.join(heads, "leader").where(f"row != head.row and bit_count(sketch ^ head.sketch) <= {MAX_SKETCH_BITS}")
+    near = _stored(_linked(alike.select(F.col("row").alias("a"), F.col("head.row").alias("b")).distinct(), sets), "near")
     groups = groups_of(near)
 
     prefix = F.expr(f"transform(slice(shingles, 1, n - cast(ceil(n * {PERCENT} / 100D) as int) + 1), (s, i) -> struct(s as shingle, n - i as rest))")
@@ -183,7 +189,7 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     open_lists = _stored(grouped.join(several, "shingle", "left_semi"), "lists")
     a, b = open_lists.alias("a"), open_lists.alias("b")
     other = a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.group") < F.col("b.group")) & _reaches(F.col("a.rest"), F.col("b.rest"), F.col("a.n"), F.col("b.n")))
-    links = near.union(_linked(other.select(F.col("a.row").alias("a"), F.col("b.row").alias("b")), sets))
+    links = near.union(_linked(other.select(F.col("a.row").alias("a"), F.col("b.row").alias("b")).distinct(), sets))
     groups = groups_of(links)
 
     members = (
