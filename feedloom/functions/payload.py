@@ -35,6 +35,10 @@ def _parsed(text: Column, kind: T.DataType) -> Column:
     return F.from_json(F.concat(F.lit('{"value":'), text, F.lit(',"end":true}')), schema, PARSE_OPTIONS)
 
 
+def _envelope(element: T.DataType) -> T.StructType:
+    return T.StructType([T.StructField("results", T.ArrayType(element))])
+
+
 def is_json(text: Column) -> Column:
     """True when the text is one whole JSON value of any kind; NULL counts as false."""
     return F.coalesce(_parsed(text, T.StringType())["end"], F.lit(False))
@@ -45,10 +49,14 @@ def decode_payload(value: Column | str = "value") -> Column:
     return F.col(value).cast("string") if isinstance(value, str) else value.cast("string")
 
 
-def parse_envelope(json_value: Column | str = "json_value", int_postcode: bool = False) -> Column:
-    """Parse payload text into ``struct<results: array<person>, _corrupt_record: string>``."""
+def parse_envelope(json_value: Column | str = "json_value", int_postcode: bool = False,
+                   person: T.StructType | None = None) -> Column:
+    """Parse payload text into ``struct<results: array<person>, _corrupt_record: string>``.
+
+    ``person`` names the only fields to read, for jobs that need few of them.
+    """
     col = F.col(json_value) if isinstance(json_value, str) else json_value
-    envelope = T.StructType([T.StructField("results", T.ArrayType(person_schema(int_postcode)))])
+    envelope = _envelope(person or person_schema(int_postcode))
 
     def checked(parsed: Column) -> Column:
         whole = F.coalesce(parsed["end"], F.lit(False))
@@ -62,6 +70,11 @@ def parse_envelope(json_value: Column | str = "json_value", int_postcode: bool =
     return F.transform(F.array(_parsed(col, envelope)), checked)[0]
 
 
+def raw_people(json_value: Column) -> Column:
+    """The JSON text of each element of a valid payload's ``results``; NULL for a null element."""
+    return _parsed(json_value, _envelope(T.StringType()))["value"]["results"]
+
+
 def is_json_object_text(json_value: Column) -> Column:
     """True when the first non-blank character is ``{``; exact for text that is valid JSON."""
     return F.regexp_like(json_value, F.lit(r"^[ \t\n\r]*\{"))

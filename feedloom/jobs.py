@@ -394,35 +394,27 @@ def request_outcomes(spark, tables_dir):
     return api.fetch_outcomes(table(spark, tables_dir, "api_responses"))
 
 
-def _log_copy(spark, tables_dir) -> str:
-    path = fresh_dir(spark, "log")
-    log_of(spark, tables_dir).write.parquet(path)
-    return path
-
-
 def published_messages(spark, tables_dir):
-    """Append one keyless message per publishable response to a copy of the log; the new rows."""
-    path = _log_copy(spark, tables_dir)
-    existing = read_log(spark, path)
-    nxt = audit.partition_offsets(existing).select("partition", "next_offset")
+    """Append one keyless message per publishable response, in a folder of its own that continues
+    the offsets of the log; the new rows."""
+    path = fresh_dir(spark, "log")
+    nxt = audit.partition_offsets(log_of(spark, tables_dir)).select("partition", "next_offset")
     nxt = spark.createDataFrame(nxt.collect(), "partition int, next_offset bigint")
     encoded = api.encode_json(api.ok_responses(table(spark, tables_dir, "api_responses")))
     partitions = max(1, nxt.count())
-    publish(encoded, path, next_offsets=nxt, partitions=partitions)
-    after = read_log(spark, path)
-    new = after.join(F.broadcast(nxt), "partition", "left").where(
-        F.col("next_offset").isNull() | (F.col("offset") >= F.col("next_offset"))
-    )
-    return new.select("key", F.col("value").cast("string").alias("value"), "topic")
+    publish(encoded, path, next_offsets=nxt, partitions=partitions, spread_by=["request_id", "attempt"])
+    return read_log(spark, path).select("key", F.col("value").cast("string").alias("value"), "topic")
 
 
 def fetch_and_publish(spark, tables_dir):
-    """Publish every qualifying logged response; one row per published message."""
+    """Publish every qualifying logged response and keep the failed ones as rows of their own; one row
+    per published message."""
     responses = table(spark, tables_dir, "api_responses")
     ok = api.ok_responses(responses)
     encoded = api.encode_json(ok)
     path = fresh_dir(spark, "log")
-    publish(encoded, path, partitions=4)
+    publish(encoded, path, partitions=4, spread_by=["request_id", "attempt"])
+    api.failed_responses(responses).write.parquet(fresh_dir(spark, "failed-responses"))
     api.published_names(ok).write.parquet(fresh_dir(spark, "published-names"))
     return encoded
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from feedloom.functions.payload import decode_payload, is_json_object_text, parse_envelope
 from feedloom.operators.records import people, people_in
@@ -73,7 +74,7 @@ def repeated_payloads(log: DataFrame) -> DataFrame:
 
 def producer_volume(log: DataFrame) -> DataFrame:
     """Messages, people and share of messages per producer key (NULL keys form one group)."""
-    env = parse_envelope(decode_payload("value"))
+    env = parse_envelope(decode_payload("value"), person=T.StructType().add("gender", "string"))
     per_key = log.select("key", people_in(env["results"]).alias("_people")).groupBy("key").agg(
         F.count(F.lit(1)).alias("messages"), F.sum("_people").cast("long").alias("people")
     )
@@ -150,11 +151,14 @@ def payload_size_quantiles(log: DataFrame, accuracy: int = 10000) -> DataFrame:
 def postcode_schema_diff(log: DataFrame) -> DataFrame:
     """People whose postcode differs between the text schema and the integer schema.
 
-    Both parses run on the same message row and are zipped by position, so no join is needed.
+    Both parses read the postcode only, run on the same message row and are zipped by position, so
+    no join is needed.
     """
     jv = decode_payload("value")
-    as_text = parse_envelope(jv)["results"]
-    as_int = parse_envelope(jv, int_postcode=True)["results"]
+    as_text, as_int = (
+        parse_envelope(jv, person=T.StructType().add("location", T.StructType().add("postcode", kind)))["results"]
+        for kind in ("string", "integer")
+    )
     zipped = F.arrays_zip(as_text.alias("t"), as_int.alias("i"))
     rows = log.select("partition", "offset", F.posexplode(zipped).alias("pos", "z")).select(
         "partition", "offset", "pos",

@@ -7,10 +7,13 @@ log scan, and the payload is parsed exactly once per plan.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedloom.functions.payload import decode_payload, parse_envelope
+from feedloom.functions.payload import decode_payload, parse_envelope, raw_people
 from feedloom.people import FLAT_COLUMNS, PERSON_FIELDS
 
 LINEAGE = ["topic", "partition", "offset", "pos"]
@@ -29,23 +32,25 @@ def people(log: DataFrame, int_postcode: bool = False, keep: list[str] | None =
     )
 
 
-def is_empty_person(person_col: str = "person") -> F.Column:
+def has_no_field(person: F.Column) -> F.Column:
     """True for a null element and for one with no declared field set."""
-    p = F.col(person_col)
-    all_null = None
-    for f in PERSON_FIELDS:
-        c = p[f].isNull()
-        all_null = c if all_null is None else (all_null & c)
-    return p.isNull() | all_null
+    return reduce(and_, [person[f].isNull() for f in PERSON_FIELDS])
 
 
 def explode_records(log: DataFrame) -> DataFrame:
-    """partition, offset, pos, is_null, and the login uuid and username of each person."""
-    return people(log).select(
+    """partition, offset, pos, is_null, and the login uuid and username of each person.
+
+    ``is_null`` marks a null element and ``{}``, not one whose fields are all undeclared or null. Only
+    messages with such people are parsed again, to tell the two apart by the element's text.
+    """
+    text = decode_payload("value")
+    parsed = log.select("partition", "offset", text.alias("_text"), parse_envelope(text)["results"].alias("_people"))
+    raw = F.when(F.exists("_people", has_no_field), raw_people(F.col("_text")))
+    return parsed.select("partition", "offset", raw.alias("_raw"), F.posexplode("_people").alias("pos", "person")).select(
         "partition",
         "offset",
         "pos",
-        is_empty_person().alias("is_null"),
+        (has_no_field(F.col("person")) & F.coalesce(F.col("_raw")[F.col("pos")].rlike(r"^\{\s*\}$"), F.lit(True))).alias("is_null"),
         F.col("person.login.uuid").alias("uuid"),
         F.col("person.login.username").alias("username"),
     )

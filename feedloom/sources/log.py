@@ -68,32 +68,39 @@ def with_event_time(log: DataFrame) -> DataFrame:
 
 
 def publish(messages: DataFrame, path: str | None = None, topic: str = "person-feed", fmt: str = "parquet",
-            options: dict | None = None, next_offsets: DataFrame | None = None, partitions: int = 1) -> DataFrame:
+            options: dict | None = None, next_offsets: DataFrame | None = None, partitions: int = 1,
+            spread_by: list[str] | None = None) -> DataFrame:
     """Append keyless messages (a string or binary ``value`` column) to the log.
 
     Kafka assigns partitions and offsets itself. For the file stand-in the broker's work is
-    done here: each message goes to partition ``hash(value) mod partitions`` and gets the next
+    done here: each message goes to partition ``hash(spread_by) mod partitions`` and gets the next
     free offset of that partition, continuing from ``next_offsets`` (columns ``partition`` and
     ``next_offset``, one row per log partition). Earlier messages are never rewritten: the write
-    is a plain append.
+    is a plain append. ``spread_by`` names columns that tell messages apart (default: the value), so
+    that a body repeated a million times is spread over partitions and tasks.
     Returns the appended rows as written.
     """
+    spread_by = spread_by or ["value"]
     value = F.col("value").cast("binary")
-    out = messages.select(F.lit(None).cast("binary").alias("key"), value.alias("value"))
+    out = messages.select(
+        F.lit(None).cast("binary").alias("key"), value.alias("value"), F.xxhash64(*spread_by).alias("_h"),
+        F.struct(*spread_by).alias("_by"),
+    )
     if fmt == "kafka":
-        out.withColumn("topic", F.lit(topic)).write.format("kafka").options(**(options or {})).save()
-        return out.withColumn("topic", F.lit(topic))
+        out = out.select("key", "value", F.lit(topic).alias("topic"))
+        out.write.format("kafka").options(**(options or {})).save()
+        return out
     from feedloom.operators.relational import number_rows
 
-    out = out.withColumn("partition", F.pmod(F.xxhash64("value"), F.lit(partitions)).cast("int"))
+    out = out.withColumn("partition", F.pmod("_h", F.lit(partitions)).cast("int"))
     if next_offsets is not None:
         out = out.join(F.broadcast(next_offsets.select("partition", "next_offset")), "partition", "left")
     else:
         out = out.withColumn("next_offset", F.lit(0).cast("long"))
-    # Offsets are dense per partition, in payload-hash order so that a retry gives the same ones.
+    # Offsets are dense per partition, in hash order so that a retry gives the same ones.
     # The numbering is bucketed by hash range, so no task sorts a whole partition.
-    out = out.withColumn("_h", F.xxhash64("value")).withColumn("_base", F.coalesce(F.col("next_offset"), F.lit(0)) - 1)
-    out = number_rows(out, ["partition"], "_h", ["value"], base=F.col("_base"), per_group=True, name="offset",
+    out = out.withColumn("_base", F.coalesce(F.col("next_offset"), F.lit(0)) - 1)
+    out = number_rows(out, ["partition"], "_h", ["_by"], base=F.col("_base"), per_group=True, name="offset",
                       bucket_width=1 << 50)
     out = out.select(
         "key",

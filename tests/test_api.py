@@ -7,7 +7,9 @@ import bruteforce as bf
 from conftest import rows_of
 
 from feedloom import jobs
+from feedloom.sources import api
 from feedloom.sources.api import fetch_pages
+from feedloom.sources.log import publish
 
 
 def _valid(body):
@@ -71,6 +73,22 @@ def test_log_publish_appends_after_existing(spark, tables_dir):
     assert all(r.key is None and r.topic == "person-feed" for r in got)
 
 
+def test_every_attempt_is_published_or_kept_as_failed(spark, tables_dir):
+    attempts = {tuple(r.values()) for r in rows_of(tables_dir, "api_responses")}
+    responses = jobs.table(spark, tables_dir, "api_responses")
+    assert api.failed_responses(responses).count() + len(_ok(tables_dir)) == len(attempts)
+
+
+def test_equal_bodies_spread_over_partitions(spark, tmp_path):
+    # Made-up messages with one body.
+    messages = spark.range(10_000).selectExpr("id AS request_id", "'{}' AS value")
+    publish(messages, str(tmp_path / "log"), partitions=4, spread_by=["request_id"])
+    sizes = {}
+    for r in spark.read.parquet(str(tmp_path / "log")).select("partition", "offset").collect():
+        sizes.setdefault(r.partition, []).append(r.offset)
+    assert len(sizes) == 4 and all(sorted(v) == list(range(len(v))) and len(v) > 2000 for v in sizes.values())
+
+
 def test_api_source_fetches_pages(spark, tmp_path):
     # Made-up pages served from files: page 2 is missing, page 3 is not JSON.
     (tmp_path / "page-1.json").write_text('{"results": []}')

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from feedloom import jobs
 from feedloom.functions.payload import is_json, parse_envelope
+from feedloom.operators.records import explode_records
 
 
 def _log_rows(tables_dir):
@@ -78,6 +79,15 @@ def test_only_whole_json_gives_people(spark):
     }
 
 
+def test_null_marker_is_for_null_and_empty_objects_only(spark):
+    # Made up for this test: undeclared keys and null fields leave a person without values, yet not null.
+    elements = {"null": True, "{}": True, "{ }": True, '{"nat": "GB"}': False, '{"gender": null}': False, '{"name": ""}': False, '{"gender": "x"}': False}
+    value = '{"results": [%s]}' % ", ".join(elements)
+    log = spark.createDataFrame([(0, 1, value), (0, 2, '{"results": [{}]}')], "partition int, offset bigint, value string")
+    got = {(r.offset, r.pos): r.is_null for r in explode_records(log).collect()}
+    assert got == {(1, i): v for i, v in enumerate(elements.values())} | {(2, 0): True}
+
+
 def test_is_json(spark):
     cases = {'{"a":1}': True, '{"a":1,"a":2}': True, "3": True, '"x"': True, "null": True, '{"a":1} x': False, "": False, "<html>": False, '{"a":': False}
     rows = spark.createDataFrame([(t,) for t in cases], "t string")
