@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 MAX_BATCH = 1 << 22
+SENT_AT_ONCE = {"spark.sql.execution.arrow.maxRecordsPerBatch": "1000", "spark.sql.execution.arrow.maxBytesPerBatch": str(MAX_BATCH)}
 
 
 def _slices(sizes: Sequence[int], limit: int) -> Iterator[tuple[int, int]]:
@@ -27,6 +29,23 @@ def _slices(sizes: Sequence[int], limit: int) -> Iterator[tuple[int, int]]:
         yield start, len(sizes)
 
 
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Jobs that run inside send few rows at a time to Python.
+
+    Executors hold every such batch outside the JVM's heap, once on each side. The session's own
+    settings return afterwards.
+    """
+    before = {name: spark.conf.get(name) for name in SENT_AT_ONCE}
+    try:
+        for name, value in SENT_AT_ONCE.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def add_columns(
     docs: DataFrame,
     column: str,

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql import Window as W
 
-from feedloom.llm.batches import add_columns
+from feedloom.llm.batches import add_columns, small_batches
 from feedloom.storage import fresh_dir
 
 WORDS = 5
@@ -164,8 +164,9 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     out as often as they come in.
     """
     plain = docs.select(F.col(key).alias("__key"), F.col(text).alias("__text"))
-    sets = ordered_sets(plain, "__text", ["__key"]).withColumn("row", F.monotonically_increasing_id())
-    sets = _stored(sets, "sets").withColumn("n", F.size("shingles"))
+    with small_batches(docs.sparkSession):
+        sets = ordered_sets(plain, "__text", ["__key"]).withColumn("row", F.monotonically_increasing_id())
+        sets = _stored(sets, "sets").withColumn("n", F.size("shingles"))
     # Equal sets are one: the one that comes first stands for all.
     equal = _stored(sets.where("n > 0").groupBy("digest").agg(F.min("row").alias("row")), "equal")
     one_each = sets.where("n > 0").select("row", "leaders", "sketch", "digest").join(equal, ["digest", "row"], "left_semi")
