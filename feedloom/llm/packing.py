@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from pyspark.sql import Window as W
 from tokenizers import Tokenizer
 
-from feedloom.llm.batches import add_columns
+from feedloom.llm.batches import add_columns, small_batches
 from feedloom.llm.bpe import pieces, tokenizer_file
 from feedloom.storage import fresh_dir
 
@@ -82,7 +82,8 @@ def pack(docs: DataFrame, vocabulary: str, length: int = 4096, end_id: int = 2,
     keep = [c for c in (docs.columns if keep is None else keep) if c.lower() not in made]
     path = fresh_dir(spark, "tokens")
     tokens = tokenise(docs, vocabulary, end_id, text, keep).withColumn("__task", F.spark_partition_id())
-    tokens.write.option("compression", "zstd").parquet(path)
+    with small_batches(spark):
+        tokens.write.option("compression", "zstd").parquet(path)
     tokens = spark.read.schema(T.StructType(tokens.schema.fields)).parquet(path)
     totals = tokens.groupBy("__task").agg(F.sum("doc_tokens").alias("n"))
     earlier = W.orderBy("__task").rowsBetween(W.unboundedPreceding, -1)
