@@ -141,17 +141,11 @@ def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def _reaches(rest_a: Column, rest_b: Column, n_a: Column, n_b: Column) -> Column:
-    """Whether sets can still reach the required overlap with the shingles from here on."""
-    return (100 + PERCENT) * F.least(rest_a, rest_b) >= PERCENT * (n_a + n_b)
-
+    """Whether sets can still reach the required overlap with the shingles from here on.
 
-def _without_own(held: DataFrame) -> DataFrame:
-    """Index entries of shared shingles, with ``rest`` less the shingles that a set shares with no
-    other, where that still reaches the overlap with a set of any size."""
-    of_set = W.partitionBy("row")
-    own = F.expr(f"n - cast(ceil(n * {PERCENT} / 100D) as int) + 1") - F.count("*").over(of_set)
-    before = F.row_number().over(of_set.orderBy(F.desc("rest"))) - 1
-    return held.withColumn("rest", F.col("n") - own - before).where(100 * F.col("rest") >= PERCENT * F.col("n"))
+    All of them count: one that no other index entry has may still be in another set, further down.
+    """
+    return (100 + PERCENT) * F.least(rest_a, rest_b) >= PERCENT * (n_a + n_b)
 
 
 def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -184,7 +178,7 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
         .select("row", "n", F.inline(prefix))
     )
     held = index.withColumn("holders", F.count("*").over(W.partitionBy("shingle"))).where("holders > 1").drop("holders")
-    shared = _stored(_without_own(held), "index")
+    shared = _stored(held, "index")
     grouped = shared.join(_small(groups), shared["row"] == groups["member"], "left").select("shingle", "row", "n", "rest", F.coalesce("group", "row").alias("group"))
     several = grouped.groupBy("shingle").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low != high").select("shingle")
     open_lists = _stored(grouped.join(several, "shingle", "left_semi"), "lists")

@@ -44,6 +44,21 @@ def test_groups_equal_brute_force(spark):
     assert got == components(texts)
 
 
+def test_texts_within_longer_ones_are_linked_beside_a_common_passage(spark):
+    # Texts made up for this test: unrelated ones that share a passage, then pairs of a text with the
+    # passage and the same text with a few more words.
+    rng = random.Random(8)
+    words = lambda n: " ".join("".join(rng.choice("abcdef") for _ in range(6)) for _ in range(n))
+    passage = words(16)
+    texts = [f"{passage} {words(30)}" for _ in range(60)]
+    for _ in range(60):
+        inner = f"{passage} {words(8)}"
+        texts += [inner, f"{inner} {words(5)}"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in similar_sets.similar_groups(docs).collect()}
+    assert got == components(texts)
+
+
 def test_groups_of_an_empty_table(spark):
     assert similar_sets.similar_groups(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
