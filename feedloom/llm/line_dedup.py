@@ -2,21 +2,61 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 WINDOW = 3
 LINE_WORDS = 16
+# Words on each side that decide whether a long line is cut before a word. With three, pieces have
+# seven words on average, so that a passage of 50 words nearly always holds three whole ones.
+NEAR = 3
+
+
+def _hash(line: Column) -> Column:
+    return F.xxhash64(F.btrim(line, F.lit(" \t\n\v\f\r")))
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _next(starts: Column, i: Column, size: Column) -> Column:
+    return F.coalesce(F.get(starts, i + 1), size)
+
+
+def _cut(words: Column) -> Column:
+    """The words of a long line, joined to pieces that start at a word whose hash is the least among
+    its neighbours. A piece of over ``LINE_WORDS`` words is cut again, counted from its start."""
+    size = F.size(words)
+
+    def starts(hashes: Column) -> Column:
+        def least(i: Column) -> Column:
+            own = F.get(hashes, i)
+            sides = [own < F.get(hashes, i - k) for k in range(1, NEAR + 1)] + [own <= F.get(hashes, i + k) for k in range(1, NEAR + 1)]
+            return reduce(and_, sides)
+
+        return F.concat(F.array(F.lit(0)), F.filter(F.sequence(F.lit(NEAR), size - NEAR - 1), least))
+
+    short = lambda s: F.flatten(F.transform(s, lambda a, i: F.sequence(a, _next(s, i, size) - 1, F.lit(LINE_WORDS))))
+    join = lambda s: F.transform(s, lambda a, i: F.array_join(F.slice(words, a + 1, _next(s, i, size) - a), ""))
+    return _once(_once(_once(F.transform(words, lambda w: F.xxhash64(w)), starts), short), join)
 
 
 def lines_of(text: str) -> Column:
-    """The text cut into lines of at most ``LINE_WORDS`` words; joined again they give the text.
+    """The text cut into lines; joined again they give the text.
 
-    A longer line counts as several, so that one long paragraph is a passage too. Blank lines belong
-    to the line after them.
+    A line of over ``LINE_WORDS`` words counts as several, so that one long paragraph is a passage
+    too. The words around a place decide whether it is cut there, so equal passages are cut alike
+    wherever they stand in a line. Blank lines belong to the line after them.
     """
-    line = rf"\s*+(?:\S++[^\S\n]*+){{1,{LINE_WORDS}}}+\n?|\s++"
-    return F.regexp_extract_all(F.coalesce(F.col(text), F.lit("")), F.lit(line), F.lit(0))
+    lines = F.regexp_extract_all(F.coalesce(F.col(text), F.lit("")), F.lit(r"\s*+\S[^\n]*+\n?|\s++"), F.lit(0))
+    words = lambda line: F.regexp_extract_all(line, F.lit(r"\s*+\S++\s*+"), F.lit(0))
+    return F.flatten(F.transform(lines, lambda line: _once(words(line), lambda w: F.when(F.size(w) > LINE_WORDS, _cut(w)).otherwise(F.array(line)))))
 
 
 def drop_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -25,28 +65,32 @@ def drop_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "te
     The first occurrence, by key and place in the text, stays. Overlapping windows merge, so a
     passage goes as a whole. Lines are compared without white space around them. Texts of fewer
     than three lines stay as they are, null stays null, and a text of which nothing is left becomes
-    empty. Rows with the same key and text count as one document and are cut alike; a null key sorts
+    empty. ``removed_lines`` counts a long line once for every ``LINE_WORDS`` words that went. Rows with the same key and text count as one document and are cut alike; a null key sorts
     first. An input column named ``removed_lines`` is replaced.
     """
     row = F.xxhash64(key, text)
-    hashes = F.transform(lines_of("__text"), lambda line: F.xxhash64(F.btrim(line, F.lit(" \t\n\v\f\r"))))
+    hashes = F.transform(lines_of("__text"), _hash)
     hashed_windows = F.expr(f"transform(slice(h, 1, greatest(size(h) - {WINDOW - 1}, 0)), (x, i) -> xxhash64(x, h[i + 1], h[i + 2]))")
     source = docs.select(F.col(key).alias("__key"), F.col(text).alias("__text"), row.alias("__row"))
     windows = source.select("__key", "__row", hashes.alias("h")).select("__key", "__row", F.posexplode(hashed_windows).alias("place", "window"))
+    windows = windows.repartition("window")  # one shuffle serves both uses, so texts are cut once
     place = F.struct("__key", "__row", "place")
     repeated = windows.groupBy("window").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
     later = windows.join(repeated, "window").where(place != F.col("first"))
     covered = later.groupBy("__row").agg(F.collect_set("place").alias("__places"))
     line_numbers = F.expr(f"array_distinct(flatten(transform(__places, p -> sequence(p, p + {WINDOW - 1}))))")
     cut = docs.withColumn("__row", row).join(covered, "__row", "left")
+    short_line = rf"\s*+(?:\S++[^\S\n]*+){{1,{LINE_WORDS}}}+\n?|\s++"
+    removed = F.expr("array_join(transform(array_sort(__gone), i -> __lines[i]), '')")
     kept = F.expr("array_join(transform(array_except(sequence(0, size(__lines) - 1), __gone), i -> __lines[i]), '')")
     changed = F.col("__places").isNotNull()
     return (
         cut.withColumn("__gone", line_numbers)
         .withColumn("__lines", F.when(changed, lines_of(text)))
+        .withColumn("__removed", F.regexp_count(removed, F.lit(short_line)))
         .withColumn(text, F.when(changed, kept).otherwise(F.col(text)))
-        .withColumn("removed_lines", F.when(changed, F.size("__gone")).otherwise(0))
-        .drop("__row", "__places", "__gone", "__lines")
+        .withColumn("removed_lines", F.when(changed, F.col("__removed")).otherwise(0))
+        .drop("__row", "__places", "__gone", "__lines", "__removed")
         .select(*[c for c in docs.columns if c.lower() != "removed_lines"], "removed_lines")
     )
 

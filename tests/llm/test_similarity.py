@@ -73,6 +73,18 @@ def test_later_passages_go_and_first_ones_stay(spark):
     assert got == {1: (texts[1], 0), 2: ("other end", 3), 3: (texts[3], 0), 4: ("after", 4), 5: (None, 0), 6: ("", 0), 7: ("a\nb", 0)}
 
 
+def test_passages_inside_long_lines_go_at_any_offset(spark):
+    # Texts made up for this test: one passage of 60 words after 0 to 17 other words of a line.
+    passage = [f"w{i}" for i in range(60)]
+    texts = [" ".join([f"a{k}x{i}" for i in range(k)] + passage + [f"b{k}x{i}" for i in range(20)]) for k in range(18)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.text.split() for r in line_dedup.drop_repeated_passages(docs).collect()}
+    assert got[0] == texts[0].split()
+    for k in range(1, 18):
+        left = set(got[k])
+        assert len(left & set(passage)) < 30 and left >= set(texts[k].split()[:max(0, k - 3)])
+
+
 def test_lines_join_to_the_text(spark):
     texts = [" a b\n\n c\t\n", "\n\n", "x" * 50 + " y " * 40, "é\r\nb "]
     rows = spark.createDataFrame([(t,) for t in texts], "text string")
