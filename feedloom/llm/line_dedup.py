@@ -65,8 +65,8 @@ def drop_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "te
     The first occurrence, by key and place in the text, stays. Overlapping windows merge, so a
     passage goes as a whole. Lines are compared without white space around them. Texts of fewer
     than three lines stay as they are, null stays null, and a text of which nothing is left becomes
-    empty. ``removed_lines`` counts a long line once for every ``LINE_WORDS`` words that went. Rows with the same key and text count as one document and are cut alike; a null key sorts
-    first. An input column named ``removed_lines`` is replaced.
+    empty. ``removed_lines`` counts a long line once for every ``LINE_WORDS`` words that went. Rows with
+    the same key and text count as one document and are cut alike; a null key sorts first. An input column named ``removed_lines`` is replaced.
     """
     row = F.xxhash64(key, text)
     hashes = F.transform(lines_of("__text"), _hash)
@@ -81,17 +81,20 @@ def drop_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "te
     line_numbers = F.expr(f"array_distinct(flatten(transform(__places, p -> sequence(p, p + {WINDOW - 1}))))")
     cut = docs.withColumn("__row", row).join(covered, "__row", "left")
     short_line = rf"\s*+(?:\S++[^\S\n]*+){{1,{LINE_WORDS}}}+\n?|\s++"
-    removed = F.expr("array_join(transform(array_sort(__gone), i -> __lines[i]), '')")
-    kept = F.expr("array_join(transform(array_except(sequence(0, size(__lines) - 1), __gone), i -> __lines[i]), '')")
-    changed = F.col("__places").isNotNull()
+
+    def split(found: Column) -> Column:
+        """The text that stays and the lines that go. ``found`` is bound, so the text is cut once."""
+        lines, gone = found["lines"], found["gone"]
+        pick = lambda numbers: F.array_join(F.transform(numbers, lambda i: F.get(lines, i)), "")
+        kept = pick(F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), gone))
+        return F.struct(kept.alias("text"), F.regexp_count(pick(F.array_sort(gone)), F.lit(short_line)).alias("removed"))
+
+    found = F.struct(lines_of(text).alias("lines"), line_numbers.alias("gone"))
     return (
-        cut.withColumn("__gone", line_numbers)
-        .withColumn("__lines", F.when(changed, lines_of(text)))
-        .withColumn("__removed", F.regexp_count(removed, F.lit(short_line)))
-        .withColumn(text, F.when(changed, kept).otherwise(F.col(text)))
-        .withColumn("removed_lines", F.when(changed, F.col("__removed")).otherwise(0))
-        .drop("__row", "__places", "__gone", "__lines", "__removed")
-        .select(*[c for c in docs.columns if c.lower() != "removed_lines"], "removed_lines")
+        cut.withColumn("__cut", F.when(F.col("__places").isNotNull(), _once(found, split)))
+        .withColumn(text, F.when(F.col("__cut").isNull(), F.col(text)).otherwise(F.col("__cut.text")))
+        .withColumn("removed_lines", F.coalesce("__cut.removed", F.lit(0)))
+        .select(*[f"`{c}`" for c in docs.columns if c.lower() != "removed_lines"], "removed_lines")
     )
 
 
