@@ -1,8 +1,8 @@
 """Column functions over message payloads: decoding, parsing and classification.
 
 Payloads are parsed with Spark's permissive JSON reader, as one member of an object whose last
-member is ``"end": true``. Only if the reader gets that far is the payload one whole JSON value;
-text that is cut off, goes on after the value or is not JSON gives nothing. A leaf whose value does
+member is ``"end": true``. If the reader gets that far and the payload is also one element of an array,
+it is one whole JSON value; text that is cut off, goes on after the value or is not JSON gives nothing. A leaf whose value does
 not fit its declared type becomes NULL while its siblings survive; a ``results`` value that is not an
 array of objects (or nulls) becomes NULL, so the message gives no people. The corrupt-record column
 flags every message that lost something. Leaves survive one by one only while
@@ -28,20 +28,26 @@ PARSE_OPTIONS = {
 
 
 def _parsed(text: Column, kind: T.DataType) -> Column:
-    """``struct<value, end, _corrupt_record>`` of a text; ``end`` is true for one whole JSON value."""
+    """``struct<value, end, _corrupt_record>`` of a text; ``end`` is true for one whole JSON value, and for
+    one that is followed by further members of an object (see ``_alone``)."""
     schema = T.StructType(
         [T.StructField("value", kind), T.StructField("end", T.BooleanType()), T.StructField(CORRUPT, T.StringType())]
     )
     return F.from_json(F.concat(F.lit('{"value":'), text, F.lit(',"end":true}')), schema, PARSE_OPTIONS)
 
 
+def _alone(text: Column) -> Column:
+    """False for a value that further members follow, as in ``{"a":1},"b":2``. Only counts array elements."""
+    return F.coalesce(F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1, F.lit(False))
+
+
 def _envelope(element: T.DataType) -> T.StructType:
     return T.StructType([T.StructField("results", T.ArrayType(element))])
 
 
 def is_json(text: Column) -> Column:
     """True when the text is one whole JSON value of any kind; NULL counts as false."""
-    return F.coalesce(_parsed(text, T.StringType())["end"], F.lit(False))
+    return F.coalesce(_parsed(text, T.StringType())["end"], F.lit(False)) & _alone(text)
 
 
 def decode_payload(value: Column | str = "value") -> Column:
@@ -58,8 +64,9 @@ def parse_envelope(json_value: Column | str = "json_value", int_postcode: bool =
     col = F.col(json_value) if isinstance(json_value, str) else json_value
     envelope = _envelope(person or person_schema(int_postcode))
 
-    def checked(parsed: Column) -> Column:
-        whole = F.coalesce(parsed["end"], F.lit(False))
+    def checked(both: Column) -> Column:
+        parsed = both["parsed"]
+        whole = F.coalesce(parsed["end"], F.lit(False)) & both["alone"]
         lost = parsed[CORRUPT].isNotNull() | ~whole | parsed["value"].isNull()
         return F.struct(
             F.when(whole, parsed["value"]["results"]).alias("results"),
@@ -67,7 +74,7 @@ def parse_envelope(json_value: Column | str = "json_value", int_postcode: bool =
         )
 
     # The array holds the parsed value, so that it is computed once for all its uses.
-    return F.transform(F.array(_parsed(col, envelope)), checked)[0]
+    return F.transform(F.array(F.struct(_parsed(col, envelope).alias("parsed"), _alone(col).alias("alone"))), checked)[0]
 
 
 def raw_people(json_value: Column) -> Column:

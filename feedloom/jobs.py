@@ -276,19 +276,19 @@ def incremental_load(spark, tables_dir):
     offsets = "topic string, partition int, next_offset bigint"
 
     def record(part: DataFrame, run: int) -> None:
-        """Keep where the next run starts, once a run's people are stored."""
+        """Keep where the next run starts, once a run's people are stored or it had none."""
         ends = part.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("next_offset"))
         ends.write.mode("overwrite").parquet(f"{offsets_path}/run={run}")
 
     run1 = load_relational(store, first)
-    if run1.people is not None:
+    if run1.status != "refused":
         record(first, 1)
     resume = read_or_empty(spark, offsets_path, T._parse_datatype_string(offsets))
     rest = log.join(F.broadcast(resume), ["topic", "partition"], "left").where(
         F.col("next_offset").isNull() | (F.col("offset") >= F.col("next_offset"))
     ).drop("next_offset")
     run2 = load_relational(store, rest)
-    if run2.people is not None:
+    if run2.status != "refused":
         record(rest, 2)
     parts = []
     for n, run in ((1, run1), (2, run2)):
@@ -476,7 +476,7 @@ def streamed_archive(spark, tables_dir):
 def streamed_tables(spark, tables_dir):
     root = fresh_dir(spark, "stream-tables")
     store = RelationalStore(spark, root)
-    _drain(spark, tables_dir, Fanout("tables", tables=store))
+    _drain(spark, tables_dir, Fanout("tables", tables=store, whole_batches=True))
     flat = rebuild_flat(store.tables()).drop("login_username")
     cols = [c for c in flat.columns if c != "id"]
     return store.lineage().join(flat, "id").select("partition", "offset", "pos", "id", *cols)

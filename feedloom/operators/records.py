@@ -12,9 +12,11 @@ from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from feedloom.functions.payload import decode_payload, parse_envelope, raw_people
-from feedloom.people import FLAT_COLUMNS, PERSON_FIELDS
+from feedloom.operators.relational import over_long_in
+from feedloom.people import FLAT_COLUMNS, PERSON_FIELDS, person_schema
 
 LINEAGE = ["topic", "partition", "offset", "pos"]
 
@@ -32,27 +34,57 @@ def people(log: DataFrame, int_postcode: bool = False, keep: list[str] | None =
     )
 
 
+def parsed_messages(log: DataFrame) -> DataFrame:
+    """Each message parsed once: topic, partition, offset, value, ``results`` and ``refused``.
+
+    ``refused`` marks a message with a value over its VARCHAR limit in any person, which may not be loaded.
+    """
+    env = parse_envelope(decode_payload("value"))
+    parsed = log.select("topic", "partition", "offset", "value", env["results"].alias("results"))
+    too_long = F.exists("results", lambda p: F.size(over_long_in(p)) > 0)
+    return parsed.withColumn("refused", F.coalesce(too_long, F.lit(False)))
+
+
+def people_of(messages: DataFrame) -> DataFrame:
+    """One row per person of parsed messages: lineage and ``person``."""
+    return messages.select("topic", "partition", "offset", F.posexplode("results").alias("pos", "person"))
+
+
+def refused_values(messages: DataFrame) -> DataFrame:
+    """The over-long values of refused messages, with the place of their person."""
+    found = people_of(messages.where("refused")).select(*LINEAGE, F.explode(over_long_in(F.col("person"))).alias("v"))
+    return found.select(*LINEAGE, "v.*")
+
+
 def has_no_field(person: F.Column) -> F.Column:
     """True for a null element and for one with no declared field set."""
     return reduce(and_, [person[f].isNull() for f in PERSON_FIELDS])
 
 
+def _string_only(value: F.Column) -> F.Column:
+    """The text of a variant that holds a JSON string; NULL for any other kind."""
+    return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))
+
+
 def explode_records(log: DataFrame) -> DataFrame:
     """partition, offset, pos, is_null, and the login uuid and username of each person.
 
     ``is_null`` marks a null element and ``{}``, not one whose fields are all undeclared or null. Only
     messages with such people are parsed again, to tell the two apart by the element's text.
+    ``uuid`` and ``username`` are NULL unless they are JSON strings.
     """
+    login = T.StructType().add("uuid", T.VariantType()).add("username", T.VariantType())
+    person = T.StructType([T.StructField(f.name, login if f.name == "login" else f.dataType) for f in person_schema()])
     text = decode_payload("value")
-    parsed = log.select("partition", "offset", text.alias("_text"), parse_envelope(text)["results"].alias("_people"))
+    parsed = log.select("partition", "offset", text.alias("_text"), parse_envelope(text, person=person)["results"].alias("_people"))
     raw = F.when(F.exists("_people", has_no_field), raw_people(F.col("_text")))
     return parsed.select("partition", "offset", raw.alias("_raw"), F.posexplode("_people").alias("pos", "person")).select(
         "partition",
         "offset",
         "pos",
         (has_no_field(F.col("person")) & F.coalesce(F.col("_raw")[F.col("pos")].rlike(r"^\{\s*\}$"), F.lit(True))).alias("is_null"),
-        F.col("person.login.uuid").alias("uuid"),
-        F.col("person.login.username").alias("username"),
+        _string_only(F.col("person.login.uuid")).alias("uuid"),
+        _string_only(F.col("person.login.username")).alias("username"),
     )
 
 

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedloom.functions.payload import int_as_text, varchar_length
-from feedloom.people import STORE_TABLES, TABLE_ORDER
+from feedloom.people import FLAT_COLUMNS, STORE_TABLES, TABLE_ORDER
 
 # Offsets per id bucket. A bucket is the unit of the one shuffle that numbering needs, so it
 # bounds the rows any one task sorts (at most this many messages) whatever the key skew.
@@ -69,27 +71,45 @@ def split_all(rows: DataFrame) -> dict[str, DataFrame]:
     return {t: split_table(rows, t) for t in TABLE_ORDER}
 
 
-def length_violations(rows: DataFrame) -> DataFrame:
-    """Every value over its VARCHAR limit: id, table_name, column_name, length, max_length.
+def over_long(value: Callable[[str], Column]) -> Column:
+    """The values over their VARCHAR limit: array of table_name, column_name, value, length, max_length.
 
-    One pass over the flat rows checks all fifteen limited columns; NULL never violates.
+    ``value`` gives the text of a flat person column. NULL never violates.
     """
-    rows = with_text_numbers(rows)
     checks = [
         F.struct(
             F.lit(table).alias("table_name"),
             F.lit(name).alias("column_name"),
-            varchar_length(F.col(src)).alias("length"),
+            value(src).alias("value"),
+            varchar_length(value(src)).cast("int").alias("length"),
             F.lit(limit).alias("max_length"),
         )
         for table in TABLE_ORDER
         for name, limit, src in STORE_TABLES[table]
     ]
-    bad = F.filter(F.array(*checks), lambda c: c["length"] > c["max_length"])
-    return rows.select("id", F.explode(bad).alias("v")).select(
-        "id", "v.table_name", "v.column_name", F.col("v.length").cast("int").alias("length"),
-        F.col("v.max_length").cast("int").alias("max_length"),
-    )
+    return F.filter(F.array(*checks), lambda c: c["length"] > c["max_length"])
+
+
+def over_long_in(person: Column) -> Column:
+    """``over_long`` of a parsed person."""
+    paths = dict(FLAT_COLUMNS)
+
+    def leaf(name: str) -> Column:
+        value = person
+        for part in paths[name].split("."):
+            value = value[part]
+        return value.cast("string")
+
+    return over_long(leaf)
+
+
+def length_violations(rows: DataFrame) -> DataFrame:
+    """Every value over its VARCHAR limit: id, table_name, column_name, length, max_length.
+
+    One pass over the flat rows checks all fifteen limited columns.
+    """
+    found = with_text_numbers(rows).select("id", F.explode(over_long(F.col)).alias("v"))
+    return found.select("id", "v.table_name", "v.column_name", "v.length", "v.max_length")
 
 
 def rebuild_flat(tables: dict[str, DataFrame]) -> DataFrame:

@@ -4,6 +4,10 @@ Both stores keep every load in its own partition folder (``load_id=<n>``) and re
 small commit log (``_loads``) only after all of its data is written. Readers see committed loads
 only, so a load that fails half way is never visible, and retrying it with the same ``load_id``
 overwrites its own partial output. The commit log holds one row per load, never per record.
+
+A load may replace all earlier ones (compaction, repair). Its one row in the commit log switches readers
+from the old loads to the new one at once. Loads fed from the message log also keep which
+messages they hold, so that no run, restart or new checkpoint loads a message twice.
 """
 
 from __future__ import annotations
@@ -14,6 +18,7 @@ from pyspark.sql import types as T
 
 from feedloom.operators.relational import split_all
 from feedloom.people import STORE_TABLES, TABLE_ORDER
+from feedloom.sinks.archive import write_archive
 from feedloom.storage import exists, read_or_empty
 
 LOADS_SCHEMA = T.StructType(
@@ -23,9 +28,14 @@ LOADS_SCHEMA = T.StructType(
         T.StructField("last_id", T.LongType()),
         T.StructField("rows", T.LongType()),
         T.StructField("source", T.StringType()),
+        T.StructField("replaces", T.BooleanType()),
     ]
 )
 
+MESSAGE = ["topic", "partition", "offset"]
+MESSAGES_SCHEMA = "topic string, partition int, offset bigint, load_id bigint"
+RANGES_SCHEMA = "topic string, partition int, high bigint, load_id bigint"
+
 DECLARED_SCHEMA = T.StructType(
     [
         T.StructField("table_name", T.StringType()),
@@ -51,33 +61,62 @@ class _CommitLog:
         """The commit log: one small row per committed load."""
         return read_or_empty(self.spark, self.loads_path, LOADS_SCHEMA)
 
-    def _summary(self):
-        return self.loads().agg(F.max("load_id").alias("last_load"), F.max("last_id").alias("max_id")).first()
+    def live_loads(self) -> DataFrame:
+        """The loads that readers see: the last that replaced all others, and those after it."""
+        loads = self.loads()
+        start = loads.where("replaces").agg(F.max("load_id")).first()[0]
+        return loads if start is None else loads.where(F.col("load_id") >= start)
 
     def next_load_id(self) -> int:
-        last = self._summary().last_load
-        return (last or 0) + 1
+        return (self.loads().agg(F.max("load_id")).first()[0] or 0) + 1
 
-    def committed_source(self, source: str) -> bool:
-        return not self.loads().where(F.col("source") == source).isEmpty()
+    def commit(self, load_id: int, first_id, last_id, rows: int, source: str | None, replaces: bool = False) -> None:
+        marker = self.spark.createDataFrame([(load_id, first_id, last_id, rows, source, replaces)], LOADS_SCHEMA)
+        marker.drop("load_id").write.mode("overwrite").parquet(f"{self.loads_path}/load_id={load_id}")
 
-    def committed_elsewhere(self, name: str, run: str) -> bool:
-        """Whether a load tagged ``name:...`` belongs to another run than ``name:run``."""
-        mine = F.col("source").startswith(f"{name}:{run}:")
-        return not self.loads().where(F.col("source").startswith(f"{name}:") & ~mine).isEmpty()
+    def note_messages(self, messages: DataFrame, load_id: int) -> None:
+        """Keep which messages a load holds, before it is committed."""
+        path = f"{self.root}/_messages/load_id={load_id}"
+        messages.select(*MESSAGE).write.mode("overwrite").parquet(path)
+        held = self.spark.read.schema("topic string, partition int, offset bigint").parquet(path)
+        ends = held.groupBy("topic", "partition").agg(F.max("offset").alias("high"))
+        ends.coalesce(1).write.mode("overwrite").parquet(f"{self.root}/_ranges/load_id={load_id}")
 
-    def commit(self, load_id: int, first_id, last_id, rows: int, source: str | None) -> None:
-        marker = self.spark.createDataFrame([(load_id, first_id, last_id, rows, source)], LOADS_SCHEMA)
-        marker.drop("load_id").write.mode("overwrite").parquet(f"{self.loads_path}/load_id={load_id}")
+    def unseen(self, messages: DataFrame) -> DataFrame:
+        """The messages that no committed load holds.
+
+        Offsets only grow, so usually none of them lies below the highest one loaded and nothing more
+        is read. Only otherwise are messages compared one by one.
+        """
+        committed = F.broadcast(self.loads().select("load_id"))
+        ranges = read_or_empty(self.spark, f"{self.root}/_ranges", T._parse_datatype_string(RANGES_SCHEMA))
+        highest = ranges.join(committed, "load_id", "left_semi").groupBy("topic", "partition").agg(F.max("high").alias("high"))
+        lowest = messages.groupBy("topic", "partition").agg(F.min("offset").alias("low"))
+        if lowest.join(highest, ["topic", "partition"]).where("low <= high").isEmpty():
+            return messages
+        held = self.spark.read.schema(MESSAGES_SCHEMA).parquet(f"{self.root}/_messages").join(committed, "load_id", "left_semi")
+        return messages.join(held, MESSAGE, "left_anti")
 
     def _read_loads(self, path: str, schema: T.StructType) -> DataFrame:
-        """Rows of committed loads only; the commit log (one row per load) is broadcast."""
+        """Rows of live loads only; the commit log (one row per load) is broadcast."""
         full = T.StructType(schema.fields + [T.StructField("load_id", T.LongType())])
         if not exists(self.spark, path):
             return self.spark.createDataFrame([], schema)
         df = self.spark.read.schema(full).parquet(path)
-        committed = F.broadcast(self.loads().select("load_id"))
-        return df.join(committed, "load_id", "left_semi").drop("load_id")
+        return df.join(F.broadcast(self.live_loads().select("load_id")), "load_id", "left_semi").drop("load_id")
+
+
+class ArchiveStore(_CommitLog):
+    """The raw archive as a stream keeps it: one folder of text per load."""
+
+    def append(self, messages: DataFrame) -> int:
+        """Archive the messages not archived yet; NULL payloads give no line. Returns the lines written."""
+        new, load_id = self.unseen(messages), self.next_load_id()
+        written = write_archive(new, f"{self.root}/load_id={load_id}")
+        if not written["skipped"]:
+            self.note_messages(new, load_id)
+            self.commit(load_id, None, None, written["written"], None)
+        return written["written"]
 
 
 def table_schema(table: str) -> T.StructType:
@@ -118,12 +157,16 @@ class RelationalStore(_CommitLog):
         return {t: self.read(t) for t in TABLE_ORDER}
 
     def max_id(self) -> int:
-        """Highest id of any committed load (0 for an empty store), from the commit log alone."""
-        return self._summary().max_id or 0
+        """Highest id of any live load (0 for an empty store), from the commit log alone."""
+        return self.live_loads().agg(F.max("last_id")).first()[0] or 0
 
     def write_load(self, tables: dict[str, DataFrame], first_id, last_id, rows: int,
-                   source: str | None = None, load_id: int | None = None, on_table_written=None) -> int:
-        """Write the four tables as one load and then commit it. Returns the load_id."""
+                   source: str | None = None, load_id: int | None = None, on_table_written=None,
+                   replaces: bool = False) -> int:
+        """Write the four tables as one load and then commit it. Returns the load_id.
+
+        With ``replaces`` readers see this load in place of all earlier ones from then on.
+        """
         load_id = load_id or self.next_load_id()
         for table in TABLE_ORDER:
             tables[table].select(table_schema(table).fieldNames()).write.mode("overwrite").parquet(
@@ -131,7 +174,7 @@ class RelationalStore(_CommitLog):
             )
             if on_table_written is not None:
                 on_table_written(table, load_id)
-        self.commit(load_id, first_id, last_id, rows, source)
+        self.commit(load_id, first_id, last_id, rows, source, replaces)
         return load_id
 
     def adopt(self, tables: dict[str, DataFrame], source: str = "adopted") -> int:
@@ -162,6 +205,10 @@ class RelationalStore(_CommitLog):
         """id, topic, partition, offset, pos of every committed person."""
         return self._read_loads(f"{self.root}/lineage", LINEAGE_SCHEMA)
 
+    def lineage_of(self, load_id: int) -> DataFrame:
+        """The lineage of one committed load."""
+        return self.spark.read.schema(LINEAGE_SCHEMA).parquet(f"{self.root}/lineage/load_id={load_id}")
+
     def read_load(self, table: str, load_id: int) -> DataFrame:
         """One committed load of one table."""
         return self.spark.read.schema(table_schema(table)).parquet(f"{self.table_path(table)}/load_id={load_id}")
@@ -178,10 +225,14 @@ LINEAGE_SCHEMA = T.StructType(
 )
 
 DOC_SCHEMA = T.StructType([T.StructField("_id", T.StringType()), T.StructField("document", T.StringType())])
+VERSION_SCHEMA = T.StructType([*DOC_SCHEMA.fields, T.StructField("version", T.LongType())])
 
 
 class DocumentStore(_CommitLog):
-    """A document collection: ``_id`` plus the document as JSON text, upserted on ``_id``."""
+    """A document collection: ``_id`` plus the document as JSON text, upserted on ``_id``.
+
+    ``version`` is the load that wrote a document; a compacted collection keeps it.
+    """
 
     def docs_path(self) -> str:
         return f"{self.root}/documents"
@@ -189,21 +240,52 @@ class DocumentStore(_CommitLog):
     def write(self, docs: DataFrame, source: str | None = None, load_id: int | None = None) -> int:
         """Write documents as one load; a later load replaces documents with the same _id."""
         load_id = load_id or self.next_load_id()
-        docs.select("_id", "document").write.mode("overwrite").parquet(f"{self.docs_path()}/load_id={load_id}")
+        docs.select("_id", "document", F.lit(load_id).cast("long").alias("version")).write.mode("overwrite").parquet(
+            f"{self.docs_path()}/load_id={load_id}"
+        )
+        self.commit(load_id, None, None, 0, source)
+        return load_id
+
+    def adopt(self, docs: DataFrame, source: str = "adopted") -> int:
+        """Bring in a collection kept as many loads elsewhere, with a ``version`` per document."""
+        load_id = self.next_load_id()
+        docs.select("_id", "document", "version").write.mode("overwrite").parquet(f"{self.docs_path()}/load_id={load_id}")
+        highest = docs.agg(F.max("version")).first()[0] or 0
         self.commit(load_id, None, None, 0, source)
+        if highest > load_id:  # later loads get higher numbers than any version
+            self.commit(highest, None, None, 0, source)
+        return load_id
+
+    def versions(self) -> DataFrame:
+        """Every stored document of the live loads, also those that a later load replaced."""
+        return self._read_loads(self.docs_path(), VERSION_SCHEMA)
+
+    def _latest(self) -> DataFrame:
+        newest = F.max_by(F.struct("document", "version"), "version")
+        return self.versions().groupBy("_id").agg(newest.alias("d")).select("_id", "d.document", "d.version")
+
+    def compact(self) -> int:
+        """Rewrite the collection as one load with the latest document per _id; returns its load_id.
+
+        Readers see the old loads until the new one is committed. Loads added later are merged on
+        reading, until the next compaction. The SHA-256 values of _id spread evenly over the shuffle.
+        """
+        load_id = self.next_load_id()
+        self._latest().write.mode("overwrite").parquet(f"{self.docs_path()}/load_id={load_id}")
+        self.commit(load_id, None, None, 0, "compacted", replaces=True)
         return load_id
 
-    def read(self) -> DataFrame:
-        """The collection: for each _id, the document of the latest committed load holding it.
+    def read(self, with_version: bool = False) -> DataFrame:
+        """The collection: for each _id, the document of the latest load holding it.
 
-        The SHA-256 values of _id spread evenly over the shuffle.
+        A compacted collection is a plain scan of one folder.
         """
-        full = T.StructType(DOC_SCHEMA.fields + [T.StructField("load_id", T.LongType())])
-        if not exists(self.spark, self.docs_path()):
-            return self.spark.createDataFrame([], DOC_SCHEMA)
-        df = self.spark.read.schema(full).parquet(self.docs_path())
-        df = df.join(F.broadcast(self.loads().select("load_id")), "load_id", "left_semi")
-        return df.groupBy("_id").agg(F.max_by("document", "load_id").alias("document"))
+        live = self.live_loads().select("load_id", "replaces").limit(2).collect()
+        if len(live) == 1 and live[0].replaces:
+            docs = self.spark.read.schema(VERSION_SCHEMA).parquet(f"{self.docs_path()}/load_id={live[0].load_id}")
+        else:
+            docs = self._latest()
+        return docs if with_version else docs.select("_id", "document")
 
     def count(self) -> int:
         return self.read().count()
