@@ -8,7 +8,9 @@ so the choice of words changes the speed and never the ids.
 
 from __future__ import annotations
 
+import hashlib
 import io
+from collections.abc import Callable
 from functools import lru_cache
 
 import numpy as np
@@ -18,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedloom.llm import bpe
-from feedloom.llm.batches import add_columns, offsets_of, take_ragged
+from feedloom.llm.batches import add_columns, offsets_of, small_batches, take_ragged
 from feedloom.storage import fresh_dir
 
 MAX_WORDS = 50_000
@@ -162,13 +164,8 @@ def write_file(spark: SparkSession, path: str, data: bytes) -> None:
     out.close()
 
 
-def encode(docs: DataFrame, vocabulary: str, text: str = "text", keep: list[str] | None = None) -> DataFrame:
-    """``docs`` with ``ids``, the token ids of each text under a byte-level BPE vocabulary.
-
-    ``vocabulary`` is the path of a tokenizer's JSON file, readable where the job is started.
-    Special tokens inside a text give their own ids; none are added. A null or empty text gives an
-    empty list. Repeated rows give repeated results.
-    """
+def _remembering(docs: DataFrame, vocabulary: str, text: str) -> Callable[[], Memory]:
+    """Compile and share the lexicon of ``docs``; the result gives a worker's memory inside a task."""
     spark = docs.sparkSession
     with open(vocabulary, encoding="utf-8") as f:
         model = f.read()
@@ -180,14 +177,40 @@ def encode(docs: DataFrame, vocabulary: str, text: str = "text", keep: list[str]
     write_file(spark, path, lexicon.to_bytes())
     spark.sparkContext.addFile(path)
     name, shared = path.rsplit("/", 1)[1], spark.sparkContext.broadcast(model)
+    return lambda: _memory(shared.value, SparkFiles.get(name))
+
+
+def encode(docs: DataFrame, vocabulary: str, text: str = "text", keep: list[str] | None = None) -> DataFrame:
+    """``docs`` with ``ids``, the token ids of each text under a byte-level BPE vocabulary.
+
+    ``vocabulary`` is the path of a tokenizer's JSON file, readable where the job is started.
+    Special tokens inside a text give their own ids; none are added. A null or empty text gives an
+    empty list. Repeated rows give repeated results.
+    """
+    remember = _remembering(docs, vocabulary, text)
 
     def begin():
-        memory = _memory(shared.value, SparkFiles.get(name))
+        memory = remember()
         return lambda texts: [memory.encode(texts.to_pylist())]
 
     return add_columns(docs, text, "ids array<int>", begin, keep)
 
 
+def speller(tokens: list[bytes]) -> Callable[[pa.Array], list[bytes]]:
+    """A function from lists of ids to the bytes that their tokens spell."""
+    lengths = np.array([len(t) for t in tokens], np.int64)
+    values, starts = np.frombuffer(b"".join(tokens), np.uint8), offsets_of(lengths)[:-1]
+
+    def spell(lists: pa.Array) -> list[bytes]:
+        flat = lists.flatten().to_numpy(zero_copy_only=False)
+        data = take_ragged(values, starts, lengths, flat).tobytes()
+        sizes = [n or 0 for n in pa.compute.list_value_length(lists).to_pylist()]
+        ends = offsets_of(lengths[flat])[offsets_of(sizes)].tolist()
+        return [data[a:b] for a, b in zip(ends, ends[1:])]
+
+    return spell
+
+
 def decode(encoded: DataFrame, vocabulary: str, ids: str = "ids", keep: list[str] | None = None) -> DataFrame:
     """``encoded`` with ``decoded``, the text that each list of ids stands for.
 
@@ -198,31 +221,43 @@ def decode(encoded: DataFrame, vocabulary: str, ids: str = "ids", keep: list[str
         shared = encoded.sparkSession.sparkContext.broadcast(f.read())
 
     def begin():
-        tokens = bpe.load(shared.value).token_bytes
-        lengths = np.array([len(t) for t in tokens], np.int64)
-        values, starts = np.frombuffer(b"".join(tokens), np.uint8), offsets_of(lengths)[:-1]
+        spell = speller(bpe.load(shared.value).token_bytes)
+        return lambda lists: [[text.decode(errors="replace") for text in spell(lists)]]
+
+    return add_columns(encoded, ids, "decoded string", begin, keep)
+
+
+def round_trip_digests(docs: DataFrame, vocabulary: str, text: str = "text", keep: list[str] | None = None) -> DataFrame:
+    """``docs`` with ``n_tokens`` and SHA-256 digests of each text's ids, joined by commas, and of the
+    text decoded from them.
+
+    Texts are encoded and decoded in one pass, a few at a time, so that a task holds one Python worker and
+    never the ids of many texts. The digests are stored before they are returned.
+    """
+    remember = _remembering(docs, vocabulary, text)
+
+    def begin():
+        memory = remember()
+        tokens = memory.tables.token_bytes
+        words, numbers = speller(tokens), speller([b"%d," % i for i in range(len(tokens))])
 
-        def run(lists: pa.Array):
-            flat = lists.flatten().to_numpy(zero_copy_only=False)
-            data = take_ragged(values, starts, lengths, flat).tobytes()
-            sizes = [n or 0 for n in pa.compute.list_value_length(lists).to_pylist()]
-            ends = offsets_of(lengths[flat])[offsets_of(sizes)].tolist()
-            return [[data[a:b].decode(errors="replace") for a, b in zip(ends, ends[1:])]]
+        def run(texts: pa.Array):
+            lists = memory.encode(texts.to_pylist())
+            ids = [hashlib.sha256(x[:-1]).hexdigest() for x in numbers(lists)]
+            decoded = [hashlib.sha256(x.decode(errors="replace").encode()).hexdigest() for x in words(lists)]
+            return [pa.compute.list_value_length(lists).cast(pa.int64()), ids, decoded]
 
         return run
 
-    return add_columns(encoded, ids, "decoded string", begin, keep)
+    made = add_columns(docs, text, "n_tokens long, ids_sha256 string, decoded_sha256 string", begin, keep)
+    path = fresh_dir(docs.sparkSession, "round-trip")
+    with small_batches(docs.sparkSession):
+        made.write.parquet(path)
+    return docs.sparkSession.read.schema(made.schema).parquet(path)
 
 
 def round_trip(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Digests of every document's ids and of the text decoded from them, to compare with other
     encoders and with the original."""
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text")
-    vocabulary = bpe.tokenizer_file("byte_bpe_50k.json", tokenizer_dir)
-    encoded = encode(docs, vocabulary, keep=["doc_id"])
-    digests = encoded.select(
-        "doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-    )
-    decoded = decode(digests, vocabulary, keep=["doc_id", "n_tokens", "ids_sha256"])
-    return decoded.withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
+    return round_trip_digests(docs, bpe.tokenizer_file("byte_bpe_50k.json", tokenizer_dir), keep=["doc_id"])
