@@ -8,23 +8,33 @@ folder under the session's shared checkpoint location and return what they read
 
 from __future__ import annotations
 
+import uuid
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedloom.functions.payload import int_as_text
-from feedloom.operators import audit, store_checks
+from feedloom.operators import audit, store_checks, store_repair
+from feedloom.operators.document_history import document_changes
 from feedloom.operators.documents import nested_documents, stored_documents, with_document_id
-from feedloom.operators.records import explode_records, flatten_people, people
+from feedloom.operators.records import (
+    explode_records, flat_columns, flatten_people, parsed_messages, people, people_of, refused_values,
+)
 from feedloom.operators.relational import assign_ids, length_violations, number_rows, rebuild_flat, split_all
 from feedloom.people import TABLE_ORDER
-from feedloom.plans.batch import load_documents, load_relational, new_rows
-from feedloom.sinks.archive import read_archive, write_archive
+from feedloom.plans.batch import load_documents, load_flat, load_relational, new_rows
+from feedloom.plans.feed import Feed
+from feedloom.sinks import catalog
+from feedloom.sinks.archive import log_from_archive, read_archive, write_archive, write_framed
+from feedloom.sinks.export import Target, records
 from feedloom.sinks.stores import DOC_SCHEMA, DocumentStore, RelationalStore
 from feedloom.sources import api
 from feedloom.sources.log import LOG_SCHEMA, publish, read_log, read_log_stream, with_event_time
 from feedloom.storage import fresh_dir, read_or_empty
 from feedloom.streaming.fanout import Fanout, drain, quarantine_rows
+from feedloom.streaming.late import LateMessages, watch
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -202,7 +212,6 @@ def length_check(spark, tables_dir):
 
 def _adopted_store(spark, tables_dir) -> RelationalStore:
     store = RelationalStore(spark, fresh_dir(spark, "tables"))
-    store.create_tables()
     store.adopt(store_tables(spark, tables_dir))
     return store
 
@@ -237,11 +246,11 @@ def document_store_load(spark, tables_dir):
 
 
 def declared_store_tables(spark, tables_dir):
-    """Create the four tables twice over a store holding the existing rows; their columns."""
-    store = _adopted_store(spark, tables_dir)
-    store.create_tables()
-    store.create_tables()
-    return store.declared()
+    """Create the four catalog tables over the existing rows, twice; their declared columns."""
+    database = f"people_{uuid.uuid4().hex[:12]}"
+    for _ in range(2):  # the second run finds the tables and leaves them as they are
+        catalog.create_tables(spark, database, {t: f"{tables_dir}/{t}.parquet" for t in TABLE_ORDER})
+    return catalog.declared_columns(spark, database)
 
 
 def documents_upsert(spark, tables_dir):
@@ -375,6 +384,62 @@ def repaired_addresses(spark, tables_dir):
     return spark.read.parquet(path).select("id", "street_number", "postcode")
 
 
+def cleaned_store(spark, tables_dir):
+    """Replace the stored tables by aligned, mended ones with each person once; the people and their copies."""
+    store = _adopted_store(spark, tables_dir)
+    load_id = store.next_load_id()
+    path = f"{store.root}/cleaned/load_id={load_id}"
+    store_repair.distinct_people(store_repair.aligned_people(store.tables())).write.parquet(path)
+    people_once = spark.read.parquet(path)
+    n = people_once.count()
+    store.write_load(store_repair.tables_of(people_once), 1, n, n, "cleaned", load_id, replaces=True)
+    return rebuild_flat(store.tables()).join(people_once.select("id", "copies"), "id")
+
+
+def stored_id_origins(spark, tables_dir):
+    """The message that each stored id came from, by the ledger of earlier loads."""
+    return store_repair.id_origins(store_tables(spark, tables_dir), table(spark, tables_dir, "store_loads"))
+
+
+def exported_stores(spark, tables_dir, fmt: str = "orc", options: dict | None = None, path: str | None = None):
+    """Copy the tables and the collection to another store; what its readers find there."""
+    target = Target(spark, fmt, path or fresh_dir(spark, "export"), options)
+    found = []
+    for name, key in [*((t, "id") for t in TABLE_ORDER), ("user_information", "_id")]:
+        stored = table(spark, tables_dir, name)
+        target.write(name, stored)
+        found.append(records(name, key, target.read(name, stored.schema)))
+    return reduce(DataFrame.unionByName, found)
+
+
+def _versions_of(spark, tables_dir):
+    return table(spark, tables_dir, "document_loads")
+
+
+def compacted_documents(spark, tables_dir):
+    """Compact a collection kept as many loads; the latest document per _id and the load that wrote it."""
+    docs, versions = DocumentStore(spark, fresh_dir(spark, "documents")), _versions_of(spark, tables_dir)
+    docs.adopt(stored_documents(versions, F.col("load_no").alias("version")))
+    docs.compact()
+    return docs.read(with_version=True).select("_id", F.col("version").alias("load_no"), "document")
+
+
+def changed_documents(spark, tables_dir):
+    return document_changes(_versions_of(spark, tables_dir))
+
+
+def restored_people(spark, tables_dir):
+    """Archive the log, then rebuild the relational store from the archive alone; the people in it."""
+    root = fresh_dir(spark, "restore")
+    write_framed(log_of(spark, tables_dir), f"{root}/archive")
+    messages = parsed_messages(log_from_archive(spark, f"{root}/archive", f"{root}/log"))
+    refused_values(messages).write.parquet(f"{root}/refused")
+    store = RelationalStore(spark, f"{root}/tables")
+    kept = people_of(messages.where("not refused"))
+    load_flat(store, kept.select("topic", "partition", "offset", "pos", *flat_columns()), "archive")
+    return rebuild_flat(store.tables()).drop("id", "login_username")
+
+
 # ---- the API side ----------------------------------------------------------------------
 
 
@@ -406,6 +471,20 @@ def published_messages(spark, tables_dir):
     return read_log(spark, path).select("key", F.col("value").cast("string").alias("value"), "topic")
 
 
+def unpublished_attempts(spark, tables_dir):
+    """Attempts that published nothing, with their reason, written to a side table and read back."""
+    path = fresh_dir(spark, "failed-attempts")
+    api.failed_attempts(table(spark, tables_dir, "api_responses")).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def whole_run(spark, tables_dir):
+    """From API responses to all stores: publish them to an empty log, then load it; every stored person."""
+    feed = Feed(spark, fresh_dir(spark, "feed"))
+    feed.run(table(spark, tables_dir, "api_responses"))
+    return feed.people()
+
+
 def fetch_and_publish(spark, tables_dir):
     """Publish every qualifying logged response and keep the failed ones as rows of their own; one row
     per published message."""
@@ -429,42 +508,20 @@ def _drain(spark, tables_dir, fanout: Fanout, checkpoint: str | None = None) ->
     return checkpoint
 
 
-def _stored_people(spark, store: RelationalStore, docs: DocumentStore) -> DataFrame:
+def stored_people(spark, store: RelationalStore, docs: DocumentStore) -> DataFrame:
     lineage = with_document_id(store.lineage())
     return lineage.join(docs.read().select("_id"), "_id").select("partition", "offset", "pos", "id", "_id")
 
 
 def fanout_stream(spark, tables_dir):
-    """Stream the log into a fresh archive, tables and collection; one row per stored person."""
-    root = fresh_dir(spark, "fanout")
-    store, docs = RelationalStore(spark, f"{root}/tables"), DocumentStore(spark, f"{root}/documents")
-    _drain(spark, tables_dir, Fanout("fanout", f"{root}/archive", store, docs))
-    return _stored_people(spark, store, docs)
-
-
-class InjectedFailure(RuntimeError):
-    """Raised on purpose to stop a stream between two table writes."""
-
+    """Stream the log into a fresh archive, tables and collection; one row per stored person.
 
-def restarted_stream(spark, tables_dir):
-    """Fail the fan-out after its second table write, restart from the checkpoint, drain."""
+    Messages with an over-long value are archived and set aside with those values.
+    """
     root = fresh_dir(spark, "fanout")
     store, docs = RelationalStore(spark, f"{root}/tables"), DocumentStore(spark, f"{root}/documents")
-    state = {"failed": False}
-
-    def fail_once(table, load_id):
-        if table == TABLE_ORDER[1] and not state["failed"]:
-            state["failed"] = True
-            raise InjectedFailure(f"stopped after writing {table} of load {load_id}")
-
-    checkpoint = fresh_dir(spark, "checkpoint")
-    try:
-        _drain(spark, tables_dir, Fanout("fanout", f"{root}/archive", store, docs, on_table_written=fail_once), checkpoint)
-    except Exception:
-        if not state["failed"]:
-            raise
-    _drain(spark, tables_dir, Fanout("fanout", f"{root}/archive", store, docs), checkpoint)
-    return _stored_people(spark, store, docs)
+    _drain(spark, tables_dir, Fanout("fanout", f"{root}/archive", store, docs, refused_path=f"{root}/refused"))
+    return stored_people(spark, store, docs)
 
 
 def streamed_archive(spark, tables_dir):
@@ -499,3 +556,10 @@ def streamed_quarantine(spark, tables_dir):
     _drain(spark, tables_dir, Fanout("quarantine", quarantine_path=root))
     return spark.read.parquet(root).drop("batch")
 
+
+def streamed_late_messages(spark, tables_dir):
+    """Messages behind their partition's watermark, found while the log is read as a stream."""
+    root = fresh_dir(spark, "late")
+    late = LateMessages(root)
+    watch(read_log_stream(spark, f"{tables_dir}/person_log.parquet"), late, f"{root}/checkpoint").awaitTermination()
+    return late.read(spark)

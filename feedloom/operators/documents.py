@@ -37,8 +37,8 @@ def documents_with_ids(people: DataFrame) -> DataFrame:
     return with_document_id(people).select("_id", document_json().alias("document"))
 
 
-def stored_documents(collection: DataFrame) -> DataFrame:
-    """A collection with struct columns (``_id`` plus the nine fields) as _id and document text."""
+def stored_documents(collection: DataFrame, *more: F.Column) -> DataFrame:
+    """A collection with struct columns (``_id`` plus the nine fields) as _id, document text and ``more``."""
     return collection.select(
-        "_id", F.to_json(F.struct(*[F.col(f) for f in PERSON_FIELDS]), JSON_OPTIONS).alias("document")
+        "_id", F.to_json(F.struct(*[F.col(f) for f in PERSON_FIELDS]), JSON_OPTIONS).alias("document"), *more
     )

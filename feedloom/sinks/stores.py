@@ -36,17 +36,6 @@ MESSAGE = ["topic", "partition", "offset"]
 MESSAGES_SCHEMA = "topic string, partition int, offset bigint, load_id bigint"
 RANGES_SCHEMA = "topic string, partition int, high bigint, load_id bigint"
 
-DECLARED_SCHEMA = T.StructType(
-    [
-        T.StructField("table_name", T.StringType()),
-        T.StructField("position", T.IntegerType()),
-        T.StructField("column_name", T.StringType()),
-        T.StructField("data_type", T.StringType()),
-        T.StructField("max_length", T.IntegerType()),
-    ]
-)
-
-
 class LoadFailed(RuntimeError):
     """A load was refused before anything was written."""
 
@@ -131,25 +120,6 @@ class RelationalStore(_CommitLog):
     def table_path(self, table: str) -> str:
         return f"{self.root}/{table}"
 
-    def create_tables(self) -> None:
-        """Declare each table if it is absent; an existing table is never altered or emptied."""
-        for table in TABLE_ORDER:
-            path = f"{self.table_path(table)}/_declared"
-            if exists(self.spark, path):
-                continue
-            cols = [(table, 1, "id", "bigint", None)] + [
-                (table, i + 2, c, "varchar", n) for i, (c, n, _) in enumerate(STORE_TABLES[table])
-            ]
-            self.spark.createDataFrame(cols, DECLARED_SCHEMA).coalesce(1).write.mode("errorifexists").parquet(path)
-
-    def declared(self) -> DataFrame:
-        """The declared columns of every created table."""
-        frames = [read_or_empty(self.spark, f"{self.table_path(t)}/_declared", DECLARED_SCHEMA) for t in TABLE_ORDER]
-        out = frames[0]
-        for f in frames[1:]:
-            out = out.unionByName(f)
-        return out
-
     def read(self, table: str) -> DataFrame:
         return self._read_loads(self.table_path(table), table_schema(table))
 

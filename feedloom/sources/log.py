@@ -25,22 +25,25 @@ LOG_SCHEMA = T.StructType(
 LOG_COLUMNS = [f.name for f in LOG_SCHEMA.fields]
 
 
-def read_log(spark: SparkSession, path: str | None = None, fmt: str = "parquet", options: dict | None = None) -> DataFrame:
+def read_log(spark: SparkSession, path: str | None = None, fmt: str = "parquet", options: dict | None = None,
+             headers: bool = False) -> DataFrame:
     """Bounded scan of the whole log, earliest to latest offset, with the log's own columns.
 
     For ``fmt="kafka"`` pass ``subscribe`` and ``kafka.bootstrap.servers`` in ``options``;
     ``startingOffsets``/``endingOffsets`` default to the whole topic. The number of tasks follows the
-    scan: ``minPartitions`` for Kafka, ``spark.sql.files.maxPartitionBytes`` for files.
+    scan: ``minPartitions`` for Kafka, ``spark.sql.files.maxPartitionBytes`` for files. ``headers`` adds the
+    column of that name, for logs whose messages were published with headers.
     """
-    options = dict(options or {})
+    options, columns = dict(options or {}), LOG_COLUMNS + ["headers"] * headers
     if fmt == "kafka":
         options.setdefault("startingOffsets", "earliest")
         options.setdefault("endingOffsets", "latest")
-        return spark.read.format("kafka").options(**options).load().select(*LOG_COLUMNS)
+        options.setdefault("includeHeaders", str(headers).lower())
+        return spark.read.format("kafka").options(**options).load().select(*columns)
     reader = spark.read.format(fmt).options(**options)
     if fmt != "parquet":
         reader = reader.schema(LOG_SCHEMA)
-    return reader.load(path).select(*LOG_COLUMNS)
+    return reader.load(path).select(*columns)
 
 
 def read_log_stream(spark: SparkSession, path: str | None = None, fmt: str = "parquet", options: dict | None = None) -> DataFrame:
@@ -69,7 +72,7 @@ def with_event_time(log: DataFrame) -> DataFrame:
 
 def publish(messages: DataFrame, path: str | None = None, topic: str = "person-feed", fmt: str = "parquet",
             options: dict | None = None, next_offsets: DataFrame | None = None, partitions: int = 1,
-            spread_by: list[str] | None = None) -> DataFrame:
+            spread_by: list[str] | None = None, headers: list[str] | None = None) -> DataFrame:
     """Append keyless messages (a string or binary ``value`` column) to the log.
 
     Kafka assigns partitions and offsets itself. For the file stand-in the broker's work is
@@ -77,7 +80,8 @@ def publish(messages: DataFrame, path: str | None = None, topic: str = "person-f
     free offset of that partition, continuing from ``next_offsets`` (columns ``partition`` and
     ``next_offset``, one row per log partition). Earlier messages are never rewritten: the write
     is a plain append. ``spread_by`` names columns that tell messages apart (default: the value), so
-    that a body repeated a million times is spread over partitions and tasks.
+    that a body repeated a million times is spread over partitions and tasks. ``headers`` names columns that
+    go with each message as Kafka headers, as text.
     Returns the appended rows as written.
     """
     spread_by = spread_by or ["value"]
@@ -85,9 +89,11 @@ def publish(messages: DataFrame, path: str | None = None, topic: str = "person-f
     out = messages.select(
         F.lit(None).cast("binary").alias("key"), value.alias("value"), F.xxhash64(*spread_by).alias("_h"),
         F.struct(*spread_by).alias("_by"),
+        F.array(*[F.struct(F.lit(h).alias("key"), F.col(h).cast("string").cast("binary").alias("value")) for h in headers or []]).alias("headers"),
     )
+    kept = ["headers"] if headers else []
     if fmt == "kafka":
-        out = out.select("key", "value", F.lit(topic).alias("topic"))
+        out = out.select("key", "value", F.lit(topic).alias("topic"), *kept)
         out.write.format("kafka").options(**(options or {})).save()
         return out
     from feedloom.operators.relational import number_rows
@@ -110,6 +116,7 @@ def publish(messages: DataFrame, path: str | None = None, topic: str = "person-f
         "offset",
         F.current_timestamp().alias("timestamp"),
         F.lit(1).alias("timestampType"),
+        *kept,
     )
     out.write.mode("append").format(fmt).options(**(options or {})).save(path)
     return out

@@ -6,7 +6,7 @@ import bruteforce as bf
 from conftest import rows_of
 from pyspark.sql import functions as F
 
-from feedloom.jobs import _stored_people
+from feedloom.jobs import stored_people
 from feedloom.sinks.stores import DocumentStore, RelationalStore
 from feedloom.sources.log import read_log, read_log_stream
 from feedloom.storage import fresh_dir
@@ -53,7 +53,7 @@ def test_fanout_restart_gives_each_person_once(spark, tables_dir):
     _drain(spark, log_path, Fanout("f", f"{root}/archive", store, docs), checkpoint)
     # A third run over a drained checkpoint writes nothing new.
     _drain(spark, log_path, Fanout("f", f"{root}/archive", store, docs), checkpoint)
-    got = _stored_people(spark, store, docs).collect()
+    got = stored_people(spark, store, docs).collect()
     keys = [(r.partition, r.offset, r.pos) for r in got]
     assert len(keys) == len(set(keys)) and set(keys) == _expected_people(tables_dir)
     assert sorted(r.id for r in got) == list(range(1, len(got) + 1))
