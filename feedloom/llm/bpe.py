@@ -43,6 +43,8 @@ class ByteBPE:
         self.special = {t["content"]: t["id"] for t in data["added_tokens"]}
         self.special_pattern = regex.compile("(" + "|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) + ")") if self.special else None
         self.first = np.array([vocab[s] for s in symbols], np.int64)
+        end = data["model"].get("end_of_word_suffix") or ""
+        self.last = np.array([vocab[s + end] for s in symbols], np.int64)  # of the byte that ends a word
         self.width = max([*vocab.values(), *self.special.values()]) + 1
         pairs = [m if isinstance(m, list) else m.split(" ") for m in data["model"]["merges"]]
         keys = np.array([vocab[a] * self.width + vocab[b] for a, b in pairs], np.int64)
@@ -82,7 +84,9 @@ class ByteBPE:
         if not any(words):
             return np.zeros(0, np.int64), np.zeros(len(words), np.int64)
         lengths = np.array([len(w) for w in words], np.int64)
-        ids = self.first[np.frombuffer(b"".join(words), np.uint8)]
+        text = np.frombuffer(b"".join(words), np.uint8)
+        ids, ends = self.first[text], np.cumsum(lengths)[lengths > 0] - 1
+        ids[ends] = self.last[text[ends]]
         word = np.repeat(np.arange(len(words)), lengths)
         counts, done = lengths.copy(), []
         place = np.arange(len(ids))

@@ -2,57 +2,98 @@
 
 from __future__ import annotations
 
+import json
 import os
 from array import array
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql import Window as W
 from tokenizers import Tokenizer
 
+from feedloom.llm import bpe
 from feedloom.llm.batches import add_columns, small_batches
-from feedloom.llm.bpe import pieces, tokenizer_file
 from feedloom.storage import fresh_dir
 
 MAX_PIECES = 400_000
 
 
+class Memory:
+    """The ids of the pieces of text that a Python worker has met.
+
+    Where a vocabulary lower-cases text and then cuts it by a pattern, words are cut here, and all
+    new parts of a batch are merged together. Other words, and words of characters whose classes differ between
+    Unicode versions, go through the tokenizer itself.
+    """
+
+    def __init__(self, text: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        self.tokenizer = Tokenizer.from_str(text)
+        self.tokenizer.no_truncation()
+        self.tokenizer.no_padding()
+        self.pieces: dict[str, bytes] = {}
+        self.parts: dict[str, bytes] = {}
+        self.tables, self.cut = None, None
+        steps = json.loads(text)
+        normal = [n["type"] for n in (steps["normalizer"] or {}).get("normalizers", [])]
+        first = (steps["pre_tokenizer"] or {}).get("pretokenizers", [{}])[0]
+        if normal == ["NFC", "Replace", "Lowercase"] and first.get("behavior") == "Removed" and first.get("invert"):
+            self.tables, self.cut = bpe.ByteBPE(text), regex.compile(first["pattern"]["Regex"])
+
+    def forget(self) -> None:
+        self.pieces.clear()
+        self.parts.clear()
+
+    def learn(self, new: set[str]) -> None:
+        plain = [p for p in new if self._is_plain(p)] if self.tables else []
+        cut = [self.cut.findall(p.lower()) for p in plain]
+        fresh = list({w for words in cut for w in words if w not in self.parts})
+        ids, counts = self.tables.merge([w.encode() for w in fresh]) if fresh else ([], [])
+        data, ends = np.asarray(ids, "<u4").tobytes(), (4 * np.cumsum(counts, dtype=np.int64)).tolist()
+        self.parts.update(zip(fresh, (data[a:b] for a, b in zip([0, *ends], ends))))
+        for piece, words in zip(plain, cut):
+            self.pieces[piece] = b"".join([self.parts[w] for w in words])
+        other = [p for p in new if p not in self.pieces]
+        for piece, encoding in zip(other, self.tokenizer.encode_batch_fast(other, add_special_tokens=False)):
+            self.pieces[piece] = array("I", encoding.ids).tobytes()
+
+    def _is_plain(self, piece: str) -> bool:
+        special = self.tables.special_pattern
+        return (piece.isascii() or max(piece) < bpe.SETTLED) and not (special and special.search(piece))
+
+
 @lru_cache(maxsize=1)
-def _tokenizer(text: str) -> tuple[Tokenizer, dict[str, bytes]]:
-    """A tokenizer and the ids of the words it has met, kept by the Python worker."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    tokenizer = Tokenizer.from_str(text)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    return tokenizer, {}
+def _memory(text: str) -> Memory:
+    """The memory of this Python worker, kept from task to task."""
+    return Memory(text)
 
 
 def tokenise(docs: DataFrame, vocabulary: str, end_id: int, text: str = "text", keep: list[str] | None = None) -> DataFrame:
     """``docs`` with ``ids``, each text's token ids and then ``end_id`` as little-endian 32-bit
     integers, ``doc_tokens``, their number, and ``before``, the tokens of earlier rows of the task.
 
-    For vocabularies whose tokens never hold or look past white space. The tokenizer encodes each
-    distinct word once per Python worker, which remembers at most ``MAX_PIECES`` words.
+    For vocabularies whose tokens never hold or look past white space. Each distinct word is encoded
+    once per Python worker, which remembers about ``MAX_PIECES`` words.
     """
     with open(vocabulary, encoding="utf-8") as f:
         shared = docs.sparkSession.sparkContext.broadcast(f.read())
 
     def begin():
-        (tokenizer, known), total = _tokenizer(shared.value), 0
+        memory, total = _memory(shared.value), 0
         end = np.array([end_id], "<u4").tobytes()
 
         def run(texts: pa.Array):
             nonlocal total
+            split = [bpe.pieces(t) if t else [] for t in texts.to_pylist()]
+            known = memory.pieces
             if len(known) > MAX_PIECES:
-                known.clear()
-            split = [pieces(t) if t else [] for t in texts.to_pylist()]
-            new = list({p for ps in split for p in ps if p not in known})
-            for piece, encoding in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                known[piece] = array("I", encoding.ids).tobytes()
+                memory.forget()
+            memory.learn({p for ps in split for p in ps if p not in known})
             ids = [b"".join([*map(known.__getitem__, ps), end]) for ps in split]
             sizes = np.array([len(x) // 4 for x in ids])
             ends = total + np.cumsum(sizes)
@@ -104,6 +145,6 @@ def pack(docs: DataFrame, vocabulary: str, length: int = 4096, end_id: int = 2,
 def packed_documents(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of every document lies in sequences of 4,096 tokens, with a checksum of its ids."""
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text")
-    return pack(docs, tokenizer_file("word_bpe_49k.json", tokenizer_dir)).select(
+    return pack(docs, bpe.tokenizer_file("word_bpe_49k.json", tokenizer_dir)).select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )
