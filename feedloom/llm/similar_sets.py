@@ -68,8 +68,9 @@ def frequent_shingles(docs: DataFrame, text: str) -> np.ndarray:
 
 def ordered_sets(docs: DataFrame, text: str, keep: list[str]) -> DataFrame:
     """Each text's shingles in the order of the index, a digest of the set, the shingles that are
-    least under ``LEADERS`` different hashes, which choose its leaders, and a sketch: one bit of the
-    least shingle in each of 64 ranges."""
+    least under ``LEADERS`` different hashes, which choose its leaders, a sketch: one bit of the
+    least shingle in each of 64 ranges, and how many shingles lie in each of 256 ranges (null for sets
+    with over 127 in one)."""
     frequent = frequent_shingles(docs, text)
     order = np.argsort(frequent)
     shared = docs.sparkSession.sparkContext.broadcast((frequent[order], order))
@@ -80,23 +81,24 @@ def ordered_sets(docs: DataFrame, text: str, keep: list[str]) -> DataFrame:
         def one(text: str | None):
             found = shingles(text)
             if not len(found):
-                return [], None, [], None
+                return [], None, [], None, None
             digest = xxhash.xxh3_128_digest(found.tobytes())
             keys = [int(((found ^ (found >> np.uint64(29 + k))) * (MIX + np.uint64(2 * k))).min().view(np.int64)) for k in range(LEADERS)]
             lowest = found[np.searchsorted(found, BINS) % len(found)]
             sketch = int(np.packbits((lowest * MIX) >> np.uint64(63) == 1).view(np.int64)[0])
+            ranges = np.bincount((found >> np.uint64(56)).astype(np.int64), minlength=256)
             if len(known):
                 at = np.minimum(np.searchsorted(known, found), len(known) - 1)
                 often = known[at] == found
                 found = np.concatenate([found[~often], found[often][np.argsort(place[at[often]])]])
-            return found.view(np.int64), digest, keys, sketch
+            return found.view(np.int64), digest, keys, sketch, ranges.astype(np.int8) if ranges.max() < 128 else None
 
         def run(texts: pa.Array):
             return list(zip(*map(one, texts.to_pylist())))
 
         return run
 
-    return add_columns(docs, text, "shingles array<bigint>, digest binary, leaders array<bigint>, sketch bigint", begin, keep)
+    return add_columns(docs, text, "shingles array<bigint>, digest binary, leaders array<bigint>, sketch bigint, ranges array<tinyint>", begin, keep)
 
 
 def _stored(df: DataFrame, name: str) -> DataFrame:
@@ -129,15 +131,34 @@ def groups_of(links: DataFrame) -> DataFrame:
             return links.select(F.col("a").alias("member"), F.col("b").alias("group"))
 
 
+def _similar(common: Column, n_a: Column, n_b: Column) -> Column:
+    return 100 * common >= PERCENT * (n_a + n_b - common)
+
+
+def _possible(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Those of the pairs whose sets can be similar enough by their counts in 256 ranges.
+
+    Sets share at most the smaller count of each range, so no similar pair is lost.
+    """
+    pairs = _stored(pairs, "pairs")
+    ends = _small(pairs.select(F.explode(F.array("a", "b")).alias("row")).distinct())
+    counts = sets.join(ends, "row", "left_semi")
+    first = counts.select(F.col("row").alias("a"), F.col("n").alias("n_a"), F.col("ranges").alias("x"))
+    second = counts.select(F.col("row").alias("b"), F.col("n").alias("n_b"), F.col("ranges").alias("y"))
+    most = F.aggregate(F.zip_with("x", "y", lambda x, y: F.least(x, y).cast("int")), F.lit(0), lambda total, n: total + n)
+    fits = F.coalesce(_similar(most, F.col("n_a"), F.col("n_b")), F.lit(True))
+    return pairs.join(first, "a").join(second, "b").where(fits).select("a", "b")
+
+
 def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """Those of the distinct pairs ``a``, ``b`` whose sets are similar enough."""
-    pairs = _stored(pairs, "pairs")
+    pairs = _stored(_possible(pairs, sets), "possible-pairs")
     ends = _small(pairs.select(F.explode(F.array("a", "b")).alias("row")).distinct())
     needed = sets.join(ends, "row", "left_semi").select("row", "shingles")
     first = needed.select(F.col("row").alias("a"), F.col("shingles").alias("x"))
     second = needed.select(F.col("row").alias("b"), F.col("shingles").alias("y"))
     both = pairs.join(first, "a").join(second, "b").withColumn("common", F.size(F.array_intersect("x", "y")))
-    return both.where(100 * F.col("common") >= PERCENT * (F.size("x") + F.size("y") - F.col("common"))).select("a", "b")
+    return both.where(_similar(F.col("common"), F.size("x"), F.size("y"))).select("a", "b")
 
 
 def _reaches(rest_a: Column, rest_b: Column, n_a: Column, n_b: Column) -> Column:
