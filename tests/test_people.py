@@ -31,9 +31,9 @@ def test_explode_records(spark, tables_dir):
     for part, off, value in _log_rows(tables_dir):
         elems = bf.person_elements(value)
         for pos, e in enumerate(elems or []):
-            p = bf.convert(e, bf.person_spec()) if e is not None else None
-            login = (p or {}).get("login") or {}
-            expected[(part, off, pos, e is None or e == {}, login.get("uuid"), login.get("username"))] += 1
+            login = (e or {}).get("login")
+            text = [v if isinstance(v, str) else None for v in ((login.get(k) if isinstance(login, dict) else None) for k in ("uuid", "username"))]
+            expected[(part, off, pos, e is None or e == {}, *text)] += 1
     assert bag(jobs.exploded_records(spark, tables_dir)) == expected
 
 
@@ -88,8 +88,15 @@ def test_null_marker_is_for_null_and_empty_objects_only(spark):
     assert got == {(1, i): v for i, v in enumerate(elements.values())} | {(2, 0): True}
 
 
+def test_login_values_that_are_not_strings(spark):
+    # Made up for the test.
+    value = b'{"results":[{"login":{"uuid":123,"username":{"a":1}}},{"login":{"uuid":"123","username":"[x"}},{"login":3}]}'
+    log = spark.createDataFrame([("t", 0, 0, value)], "topic string, partition int, offset long, value binary")
+    assert {(r.pos, r.uuid, r.username) for r in explode_records(log).collect()} == {(0, None, None), (1, "123", "[x"), (2, None, None)}
+
+
 def test_is_json(spark):
-    cases = {'{"a":1}': True, '{"a":1,"a":2}': True, "3": True, '"x"': True, "null": True, '{"a":1} x': False, "": False, "<html>": False, '{"a":': False}
+    cases = {'{"a":1}': True, '{"a":1,"a":2}': True, "3": True, '"x"': True, "null": True, '{"a":1} x': False, "": False, "<html>": False, '1,"b":2': False, '{"a":1},"b":2': False, '{"a":1}],"v":[2': False, "1,2": False, '{"a":': False}
     rows = spark.createDataFrame([(t,) for t in cases], "t string")
     assert {r.t: r.ok for r in rows.select("t", is_json(F.col("t")).alias("ok")).collect()} == cases
 
