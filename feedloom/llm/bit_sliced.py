@@ -78,7 +78,8 @@ class SlicedBlock:
         A negative weight adds the attribute's distance from its greatest value instead, so all
         terms are sums of non-negative numbers and differ from the scores by a constant.
         """
-        columns: list[list[np.ndarray]] = [[] for _ in range(40)]
+        bits = max(map(len, self.up + self.down), default=0) + int(np.abs(query).max(initial=0)).bit_length()
+        columns: list[list[np.ndarray]] = [[] for _ in range(bits + 1)]
         for d, weight in enumerate(query.tolist()):
             planes = self.up[d] if weight > 0 else self.down[d]
             for shift in range(abs(weight).bit_length()):
@@ -108,7 +109,7 @@ def top_matches(rows: DataFrame, queries: DataFrame, k: int = 5, key: str = "vec
 
     Rows with a null id or a vector that cannot be quantised take no part; nor does a row whose id
     is the query's. Vectors must have one length; those of another than the query's are left out.
-    Ids should be unique: of rows with one id each is a row of its own.
+    Ids should be unique: of rows with one id each is a row of its own. Scores must fit 64 bits.
 
     Rows form blocks of about ``BLOCK_ROWS`` and queries blocks of ``BLOCK_QUERIES``. Each pair of
     blocks is one piece of work that returns ``k`` rows a query, so no task holds more than that.

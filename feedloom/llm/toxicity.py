@@ -85,7 +85,8 @@ def fit(sample: list[tuple[str, int]], toxic_share: float) -> ToxicityModel:
     A word's evidence is how much more often toxic documents hold it than clean ones. Words with
     strong evidence inside toxic documents are the labelled toxic tokens of the random field; all
     others are clean. A logistic regression turns a text's marginals into its score;
-    ``toxic_share`` corrects for the sample's own share of toxic texts.
+    ``toxic_share`` corrects for the sample's own share of toxic texts. Without any labelled word no
+    text counts as toxic: all scores are close to 0.
     """
     labels = np.array([y for _, y in sample], np.int64)
     stems = evidence_of(([w[:STEM] for w in words_of(t)] for t, _ in sample), labels)
@@ -93,6 +94,9 @@ def fit(sample: list[tuple[str, int]], toxic_share: float) -> ToxicityModel:
     model = ToxicityModel(words, stems, crf.ChainCRF(*np.zeros((3, 2, 2))), np.zeros(3))
     classes = [np.array([model.class_of(w) for w in words_of(t)], np.int64) for t, _ in sample[:CHAIN_TEXTS]]
     flat = np.concatenate([*classes, np.zeros(0, np.int64)])
+    if not len(flat):
+        clean = np.tile([30.0, 0.0], (len(EVIDENCE) + 1, 1))
+        return ToxicityModel(words, stems, crf.ChainCRF(clean, np.zeros((2, 2)), np.zeros(2)), np.array([-30.0, 0.0, 0.0]))
     owner = np.repeat(labels[:CHAIN_TEXTS], [len(c) for c in classes])
     lengths = np.array([min(SEQUENCE, len(c) - a) for c in classes for a in range(0, len(c), SEQUENCE)], np.int64)
     model.chain = crf.fit(np.eye(len(EVIDENCE) + 1)[flat], lengths, ((flat == len(EVIDENCE)) & (owner == 1)).astype(np.int64), rounds=40)
