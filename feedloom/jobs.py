@@ -8,6 +8,7 @@ folder under the session's shared checkpoint location and return what they read
 
 from __future__ import annotations
 
+import secrets
 import uuid
 from functools import reduce
 
@@ -19,6 +20,10 @@ from feedloom.functions.payload import int_as_text
 from feedloom.operators import audit, store_checks, store_repair
 from feedloom.operators.document_history import document_changes
 from feedloom.operators.documents import nested_documents, stored_documents, with_document_id
+from feedloom.operators.identity import people_master
+from feedloom.operators.matching import match_documents
+from feedloom.operators.profile import profile_people
+from feedloom.operators.pseudonyms import pseudonymise
 from feedloom.operators.records import (
     explode_records, flat_columns, flatten_people, parsed_messages, people, people_of, refused_values,
 )
@@ -150,6 +155,25 @@ def distinct_people_estimate(spark, tables_dir):
     return audit.approx_distinct_people(log_of(spark, tables_dir))
 
 
+def field_profile(spark, tables_dir):
+    return profile_people(log_of(spark, tables_dir))
+
+
+def known_people(spark, tables_dir):
+    """One up-to-date row per real person."""
+    return people_master(log_of(spark, tables_dir))
+
+
+def pseudonymous_people(spark, tables_dir, secret: bytes | None = None):
+    """Write a copy of the flat people that names nobody, and read it back.
+
+    Copies made with one ``secret`` match each other. Without one, a random secret is used and forgotten.
+    """
+    path = fresh_dir(spark, "pseudonymous-people")
+    pseudonymise(flatten_people(log_of(spark, tables_dir)), secret or secrets.token_bytes(32)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def envelope_report(spark, tables_dir):
     """Per message: people it gives and whether the parse flagged it as corrupt."""
     from feedloom.functions.payload import CORRUPT, decode_payload, parse_envelope
@@ -377,6 +401,11 @@ def username_reconciliation(spark, tables_dir):
     )
 
 
+def matched_stores(spark, tables_dir):
+    """Each stored person with their document, and those that only one store holds."""
+    return match_documents(store_tables(spark, tables_dir), table(spark, tables_dir, "user_information"))
+
+
 def repaired_addresses(spark, tables_dir):
     """Rewrite addresses with float-formatted numbers repaired; id, street_number, postcode."""
     path = fresh_dir(spark, "addresses")
@@ -459,6 +488,10 @@ def request_outcomes(spark, tables_dir):
     return api.fetch_outcomes(table(spark, tables_dir, "api_responses"))
 
 
+def api_outages(spark, tables_dir):
+    return api.fetch_outages(table(spark, tables_dir, "api_responses"))
+
+
 def published_messages(spark, tables_dir):
     """Append one keyless message per publishable response, in a folder of its own that continues
     the offsets of the log; the new rows."""
