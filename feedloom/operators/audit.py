@@ -191,7 +191,9 @@ def flagged_people(log: DataFrame) -> DataFrame:
     """
     jv = decode_payload("value")
     env = parse_envelope(jv, int_postcode=True)
-    elems = F.try_variant_get(F.try_parse_json(jv), "$.results", "array<variant>")
+    # Only the declared structs are read as they are, so repeated keys elsewhere in a message don't matter.
+    structs = T.StructType([T.StructField(p, T.VariantType()) for p in STRUCT_PATHS if "." not in p])
+    elems = parse_envelope(jv, person=structs)["results"]
     msgs = log.select("partition", "offset", env["results"].alias("_people"), elems.alias("_elems")).where(
         people_in(F.col("_people")) > 0
     )
@@ -206,12 +208,18 @@ def flagged_people(log: DataFrame) -> DataFrame:
             c = c.getField(part)
         suspect = c.isNull() if suspect is None else (suspect | c.isNull())
     p = pairs.where(person.isNotNull() & suspect).select("partition", "offset", "pos", F.col("z._elems").alias("e"))
+
+    def raw(path: str) -> Column:
+        top, _, rest = path.partition(".")
+        value = F.col("e").getField(top)
+        return _variant_at(value, rest) if rest else value
+
     checks = []
     for path in STRUCT_PATHS:
-        x = _variant_at(F.col("e"), path)
+        x = raw(path)
         checks.append(F.when(_present(x) & ~_is_object(x), F.struct(F.lit(path).alias("path"), F.to_json(x).alias("raw"))))
     for path in INT_PATHS_INT_POSTCODE:
-        x = _variant_at(F.col("e"), path)
+        x = raw(path)
         fits = (F.schema_of_variant(x) == "BIGINT") & F.try_variant_get(x, "$", "int").isNotNull()
         checks.append(F.when(_present(x) & ~F.coalesce(fits, F.lit(False)), F.struct(F.lit(path).alias("path"), F.to_json(x).alias("raw"))))
     found = F.filter(F.array(*checks), lambda c: c.isNotNull())

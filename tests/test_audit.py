@@ -7,6 +7,7 @@ import bruteforce as bf
 from conftest import bag, rows_of
 
 from feedloom import jobs
+from feedloom.operators.audit import flagged_people
 
 
 def test_partition_offsets(spark, tables_dir):
@@ -234,3 +235,10 @@ def test_archive_keeps_every_payload(spark, tables_dir):
     rows = rows_of(tables_dir, "person_log")
     expected = Counter(r["value"].decode() for r in rows if r["value"] is not None and b"\n" not in r["value"])
     assert bag(jobs.raw_archive(spark, tables_dir)) == Counter({(k,): v for k, v in expected.items()})
+
+
+def test_flagged_people_of_a_message_with_repeated_keys(spark):
+    # A payload made up for the test.
+    payload = b'{"results":[{"dob":3,"a":1,"a":2}]}'
+    log = spark.createDataFrame([(0, 0, payload)], "partition int, offset long, value binary").selectExpr("'t' as topic", "*")
+    assert [tuple(r) for r in flagged_people(log).collect()] == [(0, 0, 0, "dob", "3")]
