@@ -51,9 +51,9 @@ def people_of(messages: DataFrame) -> DataFrame:
 
 
 def refused_values(messages: DataFrame) -> DataFrame:
-    """The over-long values of refused messages, with the place of their person."""
-    found = people_of(messages.where("refused")).select(*LINEAGE, F.explode(over_long_in(F.col("person"))).alias("v"))
-    return found.select(*LINEAGE, "v.*")
+    """The over-long values of refused messages, with the place and username of their person."""
+    who = people_of(messages.where("refused")).select(*LINEAGE, F.col("person.login.username").alias("username"), "person")
+    return who.select(*LINEAGE, "username", F.explode(over_long_in(F.col("person"))).alias("v")).select(*LINEAGE, "username", "v.*")
 
 
 def has_no_field(person: F.Column) -> F.Column:

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from feedloom.operators.audit import partition_offsets
 from feedloom.operators.documents import with_document_id
 from feedloom.operators.relational import rebuild_flat
-from feedloom.sinks.stores import DocumentStore, RelationalStore
+from feedloom.plans.erasure import erase_people
+from feedloom.sinks.stores import ArchiveStore, DocumentStore, RelationalStore, SetAsideStore
 from feedloom.sources import api
 from feedloom.sources.log import publish, read_log, read_log_stream
 from feedloom.storage import exists
@@ -22,7 +23,8 @@ class Feed:
 
     def __init__(self, spark: SparkSession, root: str, partitions: int = 4):
         self.spark, self.root, self.partitions = spark, root.rstrip("/"), partitions
-        self.log, self.failures, self.refused = f"{root}/log", f"{root}/failed-attempts", f"{root}/refused-values"
+        self.log, self.failures = f"{root}/log", f"{root}/failed-attempts"
+        self.archive, self.refused = ArchiveStore(spark, f"{root}/archive", framed=True), SetAsideStore(spark, f"{root}/refused-values")
         self.tables, self.documents = RelationalStore(spark, f"{root}/tables"), DocumentStore(spark, f"{root}/documents")
 
     def attempts(self) -> DataFrame:
@@ -44,13 +46,17 @@ class Feed:
 
     def load(self) -> None:
         """Feed every store the messages it lacks. A message with an over-long value is archived and set aside."""
-        fanout = Fanout("feed", f"{self.root}/archive", self.tables, self.documents, refused_path=self.refused)
+        fanout = Fanout("feed", self.archive.root, self.tables, self.documents, refused_path=self.refused.root, framed=True)
         drain(read_log_stream(self.spark, self.log), fanout, f"{self.root}/checkpoint")
 
     def run(self, responses: DataFrame) -> None:
         self.publish(responses)
         self.load()
 
+    def erase(self, usernames: DataFrame) -> list[str]:
+        """Erase people from every store but the log, whose messages expire; see ``erase_people``."""
+        return erase_people(usernames, self.archive, self.tables, self.documents, self.refused)
+
     def people(self) -> DataFrame:
         """Every stored person: response, place in it, id, the columns of the tables and the document."""
         flat = rebuild_flat(self.tables.tables()).drop("login_username")

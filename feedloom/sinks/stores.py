@@ -5,7 +5,7 @@ small commit log (``_loads``) only after all of its data is written. Readers see
 only, so a load that fails half way is never visible, and retrying it with the same ``load_id``
 overwrites its own partial output. The commit log holds one row per load, never per record.
 
-A load may replace all earlier ones (compaction, repair). Its one row in the commit log switches readers
+A load may replace all earlier ones (compaction, repair, erasure). Its one row in the commit log switches readers
 from the old loads to the new one at once. Loads fed from the message log also keep which
 messages they hold, so that no run, restart or new checkpoint loads a message twice.
 """
@@ -16,10 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from feedloom.operators.records import refused_values
 from feedloom.operators.relational import split_all
 from feedloom.people import STORE_TABLES, TABLE_ORDER
-from feedloom.sinks.archive import write_archive
-from feedloom.storage import exists, read_or_empty
+from feedloom.sinks.archive import FRAME, framed_payload, write_archive
+from feedloom.storage import exists, matching_paths, read_or_empty
 
 LOADS_SCHEMA = T.StructType(
     [
@@ -35,6 +36,11 @@ LOADS_SCHEMA = T.StructType(
 MESSAGE = ["topic", "partition", "offset"]
 MESSAGES_SCHEMA = "topic string, partition int, offset bigint, load_id bigint"
 RANGES_SCHEMA = "topic string, partition int, high bigint, load_id bigint"
+REFUSED_SCHEMA = (
+    "topic string, partition int, offset bigint, pos int, username string, "
+    "table_name string, column_name string, value string, length int, max_length int"
+)
+
 
 class LoadFailed(RuntimeError):
     """A load was refused before anything was written."""
@@ -86,6 +92,12 @@ class _CommitLog:
         held = self.spark.read.schema(MESSAGES_SCHEMA).parquet(f"{self.root}/_messages").join(committed, "load_id", "left_semi")
         return messages.join(held, MESSAGE, "left_anti")
 
+    def replaced_folders(self) -> list[str]:
+        """Folders of loads that no reader sees any more. They still hold their rows until somebody deletes them."""
+        old = self.loads().join(F.broadcast(self.live_loads().select("load_id")), "load_id", "left_anti")
+        names = [f"load_id={r.load_id}" for r in old.select("load_id").collect()]
+        return [p for n in names for at in ("", "[^_]*/") for p in matching_paths(self.spark, f"{self.root}/{at}{n}")]
+
     def _read_loads(self, path: str, schema: T.StructType) -> DataFrame:
         """Rows of live loads only; the commit log (one row per load) is broadcast."""
         full = T.StructType(schema.fields + [T.StructField("load_id", T.LongType())])
@@ -96,18 +108,63 @@ class _CommitLog:
 
 
 class ArchiveStore(_CommitLog):
-    """The raw archive as a stream keeps it: one folder of text per load."""
+    """The raw archive as a stream keeps it: one folder of text per load.
+
+    A ``framed`` archive keeps payloads with line breaks whole, so that single messages can be changed.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, framed: bool = False):
+        super().__init__(spark, root)
+        self.framed = framed
+
+    def read(self) -> DataFrame:
+        """The archived payloads, one ``line`` each."""
+        if self.loads().isEmpty():
+            return self.spark.createDataFrame([], "line string")
+        reader = self.spark.read.option("lineSep", FRAME) if self.framed else self.spark.read
+        lines = reader.schema("value string, load_id bigint").text(self.root)
+        live = lines.join(F.broadcast(self.live_loads().select("load_id")), "load_id", "left_semi")
+        return live.select((framed_payload(F.col("value")) if self.framed else F.col("value")).alias("line"))
+
+    def replace(self, lines: DataFrame, source: str) -> None:
+        """Put these lines in place of all archived ones. Messages archived before still count as archived."""
+        load_id = self.next_load_id()
+        written = write_archive(lines.select(F.col("line").alias("value")), f"{self.root}/load_id={load_id}", framed=self.framed)
+        self.commit(load_id, None, None, written["written"], source, replaces=True)
 
     def append(self, messages: DataFrame) -> int:
         """Archive the messages not archived yet; NULL payloads give no line. Returns the lines written."""
         new, load_id = self.unseen(messages), self.next_load_id()
-        written = write_archive(new, f"{self.root}/load_id={load_id}")
+        written = write_archive(new, f"{self.root}/load_id={load_id}", framed=self.framed)
         if not written["skipped"]:
             self.note_messages(new, load_id)
             self.commit(load_id, None, None, written["written"], None)
         return written["written"]
 
 
+class SetAsideStore(_CommitLog):
+    """The over-long values that keep messages out of the tables and the collection, each message's once."""
+
+    def append(self, messages: DataFrame) -> None:
+        """Set aside the refused ones of parsed messages, unless they are set aside already."""
+        new, load_id = self.unseen(messages.where("refused")), self.next_load_id()
+        if new.isEmpty():
+            return
+        refused_values(new).write.mode("overwrite").parquet(f"{self.root}/values/load_id={load_id}")
+        self.note_messages(new, load_id)
+        self.commit(load_id, None, None, 0, None)
+
+    def read(self) -> DataFrame:
+        return self._read_loads(f"{self.root}/values", T._parse_datatype_string(REFUSED_SCHEMA))
+
+    def erase(self, usernames: DataFrame) -> None:
+        """Forget the values of these people. Their messages stay refused and are not set aside again."""
+        load_id = self.next_load_id()
+        kept = self.read().join(usernames, "username", "left_anti")
+        kept.write.mode("overwrite").parquet(f"{self.root}/values/load_id={load_id}")
+        self.commit(load_id, None, None, 0, "erased", replaces=True)
+
+
 def table_schema(table: str) -> T.StructType:
     return T.StructType(
         [T.StructField("id", T.LongType())] + [T.StructField(c, T.StringType()) for c, _, _ in STORE_TABLES[table]]
@@ -171,6 +228,22 @@ class RelationalStore(_CommitLog):
         )
         return self.write_load(split_all(flat_with_ids), first_id, last_id, rows, source, load_id, on_table_written)
 
+    def erase(self, usernames: DataFrame) -> None:
+        """Replace all rows by those of everybody else, ids unchanged. Ids of erased people are not given again.
+
+        A person goes from all four tables if either table with usernames holds theirs.
+        """
+        tables, lineage, load_id = self.tables(), self.lineage(), self.next_load_id()
+        named = [tables[t].join(usernames, "username", "left_semi").select("id") for t in ("users", "logins")]
+        erased = named[0].union(named[1]).distinct().persist()
+        try:
+            kept = {t: rows.join(erased, "id", "left_anti") for t, rows in tables.items()}
+            lineage.join(erased, "id", "left_anti").write.mode("overwrite").parquet(f"{self.root}/lineage/load_id={load_id}")
+            first_id = self.live_loads().agg(F.min("first_id")).first()[0]
+            self.write_load(kept, first_id, self.max_id(), kept["users"].count(), "erased", load_id, replaces=True)
+        finally:
+            erased.unpersist()
+
     def lineage(self) -> DataFrame:
         """id, topic, partition, offset, pos of every committed person."""
         return self._read_loads(f"{self.root}/lineage", LINEAGE_SCHEMA)
@@ -240,9 +313,17 @@ class DocumentStore(_CommitLog):
         Readers see the old loads until the new one is committed. Loads added later are merged on
         reading, until the next compaction. The SHA-256 values of _id spread evenly over the shuffle.
         """
+        return self._replace(self._latest(), "compacted")
+
+    def erase(self, usernames: DataFrame) -> int:
+        """Compact the collection without the documents of these people; returns its load_id."""
+        named = self._latest().withColumn("username", F.get_json_object("document", "$.login.username"))
+        return self._replace(named.join(usernames, "username", "left_anti").drop("username"), "erased")
+
+    def _replace(self, docs: DataFrame, source: str) -> int:
         load_id = self.next_load_id()
-        self._latest().write.mode("overwrite").parquet(f"{self.docs_path()}/load_id={load_id}")
-        self.commit(load_id, None, None, 0, "compacted", replaces=True)
+        docs.write.mode("overwrite").parquet(f"{self.docs_path()}/load_id={load_id}")
+        self.commit(load_id, None, None, 0, source, replaces=True)
         return load_id
 
     def read(self, with_version: bool = False) -> DataFrame:
