@@ -56,7 +56,7 @@ def decode_payload(value: Column | str = "value") -> Column:
 
 
 def parse_envelope(json_value: Column | str = "json_value", int_postcode: bool = False,
-                   person: T.StructType | None = None) -> Column:
+                   person: T.DataType | None = None) -> Column:
     """Parse payload text into ``struct<results: array<person>, _corrupt_record: string>``.
 
     ``person`` names the only fields to read, for jobs that need few of them.

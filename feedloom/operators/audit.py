@@ -7,11 +7,13 @@ sorts more than one bucket, however many rows one log partition holds.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedloom.functions.payload import decode_payload, is_json_object_text, parse_envelope
+from feedloom.functions.payload import decode_payload, is_json, is_json_object_text, parse_envelope
 from feedloom.operators.records import people, people_in
 from feedloom.people import INT_PATHS_INT_POSTCODE, STRUCT_PATHS, declared_keys
 
@@ -228,38 +230,60 @@ def flagged_people(log: DataFrame) -> DataFrame:
     )
 
 
-def _undeclared_keys(obj: Column, declared: list[str], prefix: str, level: str) -> Column:
-    keys = F.map_keys(F.try_variant_get(obj, "$", "map<string,variant>"))
+def _undeclared(keys: Column, declared: list[str], prefix: str, level: str) -> Column:
+    """The keys of one object that are not declared, each once; none where ``keys`` is NULL."""
     names = F.array(*[F.lit(k) for k in declared])
-    extra = F.filter(keys, lambda k: ~F.array_contains(names, k))
-    return F.transform(extra, lambda k: F.struct(F.lit(level).alias("level"), F.concat(F.lit(prefix), k).alias("field")))
+    extra = F.filter(F.array_distinct(keys), lambda k: ~F.array_contains(names, k))
+    found = F.transform(extra, lambda k: F.struct(F.lit(level).alias("level"), F.concat(F.lit(prefix), k).alias("field")))
+    return F.coalesce(found, F.array())
+
+
+def _variant_keys(obj: Column) -> Column:
+    return F.map_keys(F.try_variant_get(obj, "$", "map<string,variant>"))
+
+
+def _undeclared_in_variant(message: Column) -> Column:
+    declared = declared_keys()
+
+    def person_keys(e: Column) -> Column:
+        parts = [_undeclared(_variant_keys(_variant_at(e, p) if p else e), declared[p], f"{p}." if p else "", "person") for p in ["", *STRUCT_PATHS]]
+        return F.flatten(F.array(*parts))
+
+    people = F.coalesce(F.try_variant_get(message, "$.results", "array<variant>"), F.array())
+    envelope = _undeclared(_variant_keys(message), ["results"], "", "envelope")
+    return F.concat(envelope, F.flatten(F.transform(people, person_keys)))
+
+
+def _undeclared_in_text(text: Column) -> Column:
+    """The same for a message that no variant can hold, as it repeats a key or is very large.
+
+    Each declared struct is read as a map by a parse of its own. People are only found in an array of objects and nulls.
+    """
+    members = T.MapType(T.StringType(), T.StringType())
+    found = [_undeclared(F.map_keys(F.from_json(text, members)), ["results"], "", "envelope")]
+    for path, declared in declared_keys().items():
+        parts = path.split(".") if path else []
+        person = reduce(lambda kind, part: T.StructType().add(part, kind), reversed(parts), members)
+
+        def keys(p: Column) -> Column:
+            return _undeclared(F.map_keys(reduce(lambda c, name: c[name], parts, p)), declared, f"{path}." if path else "", "person")
+
+        people = F.coalesce(parse_envelope(text, person=person)["results"], F.array())
+        found.append(F.flatten(F.transform(people, keys)))
+    return F.concat(*found)
 
 
 def undeclared_fields(log: DataFrame) -> DataFrame:
     """Keys the declared schema does not know, per level, with messages and occurrences.
 
     Envelope keys other than ``results``; person keys outside the nine fields; keys a declared
-    struct does not declare, by dotted path. Undeclared values are not descended.
+    struct does not declare, by dotted path. Undeclared values are not descended. A key that one object
+    repeats occurs once in it.
     """
     jv = decode_payload("value")
-    msgs = log.select("topic", "partition", "offset", F.try_parse_json(jv).alias("v")).where(
-        F.col("v").isNotNull() & is_json_object_text(jv)
-    )
-    envelope = _undeclared_keys(F.col("v"), ["results"], "", "envelope")
-    elems = F.coalesce(F.try_variant_get(F.col("v"), "$.results", "array<variant>"), F.array())
-    decl = declared_keys()
-
-    def person_keys(e: Column) -> Column:
-        parts = [_undeclared_keys(e, decl[""], "", "person")]
-        for path in STRUCT_PATHS:
-            parts.append(_undeclared_keys(_variant_at(e, path), decl[path], f"{path}.", "person"))
-        return F.flatten(F.array(*[F.coalesce(x, F.array()) for x in parts]))
-
-    person = F.flatten(F.transform(elems, person_keys))
-    found = F.concat(F.coalesce(envelope, F.array()), F.coalesce(person, F.array()))
-    occ = msgs.select("topic", "partition", "offset", F.explode(found).alias("f")).select(
-        "topic", "partition", "offset", "f.level", "f.field"
-    )
+    msgs = log.select("topic", "partition", "offset", jv.alias("text"), F.try_parse_json(jv).alias("v")).where(is_json_object_text(jv))
+    found = F.when(F.col("v").isNotNull(), _undeclared_in_variant(F.col("v"))).when(is_json(F.col("text")), _undeclared_in_text(F.col("text")))
+    occ = msgs.select("topic", "partition", "offset", F.inline(found))
     per_msg = occ.groupBy("level", "field", "topic", "partition", "offset").agg(F.count(F.lit(1)).alias("_n"))
     return per_msg.groupBy("level", "field").agg(
         F.count(F.lit(1)).alias("messages"), F.sum("_n").cast("long").alias("occurrences")

@@ -7,7 +7,7 @@ import bruteforce as bf
 from conftest import bag, rows_of
 
 from feedloom import jobs
-from feedloom.operators.audit import flagged_people
+from feedloom.operators.audit import flagged_people, undeclared_fields
 
 
 def test_partition_offsets(spark, tables_dir):
@@ -193,9 +193,9 @@ DECLARED = {
 }
 
 
-def test_undeclared_fields(spark, tables_dir):
+def undeclared(rows):
     msgs, occ = defaultdict(set), Counter()
-    for r in rows_of(tables_dir, "person_log"):
+    for r in rows:
         try:
             doc = bf.loads(r["value"].decode())
         except (AttributeError, ValueError):
@@ -220,10 +220,26 @@ def test_undeclared_fields(spark, tables_dir):
                         f = f"{path}.{k}" if path else k
                         msgs[("person", f)].add(ident)
                         occ[("person", f)] += 1
-    expected = {(lv, f, len(msgs[(lv, f)]), occ[(lv, f)]) for lv, f in msgs}
+    return {(lv, f, len(msgs[(lv, f)]), occ[(lv, f)]) for lv, f in msgs}
+
+
+def test_undeclared_fields(spark, tables_dir):
+    expected = undeclared(rows_of(tables_dir, "person_log"))
     assert set(tuple(r) for r in jobs.log_undeclared_fields(spark, tables_dir).collect()) == expected
 
 
+def test_undeclared_fields_of_messages_with_repeated_keys(spark):
+    # Payloads made up for the test.
+    payloads = [
+        '{"results":[{"dob":{"age":3,"day":1},"a":1,"a":2},null,{"location":{"street":{"no":1},"zip":{"x":1}}}],"info":{}}',
+        '{"results":[{"old":1}],"x":1,"x":"{}","results":[{"new":1,"name":"{\\"foo\\":1}"}]}',
+        '{"x":1,"x":2', '["x"]', '{"x":1,"x":2},"y":3', '{"plain":1,"results":[{"Gender":"f"},7]}',
+    ]
+    rows = [{"partition": 0, "offset": i, "value": p.encode()} for i, p in enumerate(payloads)]
+    log = spark.createDataFrame([("t", *r.values()) for r in rows], "topic string, partition int, offset long, value binary")
+    assert {tuple(r) for r in undeclared_fields(log).collect()} == undeclared(rows)
+
+
 def test_log_scan_and_decode(spark, tables_dir):
     rows = rows_of(tables_dir, "person_log")
     assert jobs.scan_log(spark, tables_dir).count() == len(rows)
