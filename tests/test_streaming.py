@@ -1,14 +1,18 @@
 """The fan-out stream over a log landed in several files: restarts, replays and exactly-once stores."""
 
+import json
 from collections import Counter
+from datetime import datetime, timedelta
 
 import bruteforce as bf
-from conftest import rows_of
+import pytest
+from conftest import bag, rows_of
 from pyspark.sql import functions as F
 
+from feedloom import jobs
 from feedloom.jobs import stored_people
 from feedloom.sinks.stores import DocumentStore, RelationalStore
-from feedloom.sources.log import read_log, read_log_stream
+from feedloom.sources.log import LOG_SCHEMA, read_log, read_log_stream
 from feedloom.storage import fresh_dir
 from feedloom.streaming.fanout import Fanout, run_fanout
 
@@ -86,3 +90,24 @@ def test_new_checkpoint_over_a_grown_log_adds_only_new_people(spark, data_root):
     stored = store.lineage().select("partition", "offset", "pos")
     assert people > 0 and stored.count() == stored.distinct().count() == people
     assert store.read("users").count() == documents.count() == people
+
+
+@pytest.fixture(scope="module")
+def split_log(spark, tmp_path_factory):
+    """A tables folder whose log is a folder of files. Its messages are made up: people, no people, cut-off text."""
+    tables_dir = str(tmp_path_factory.mktemp("tables"))
+    person = lambda n, email: {"name": {"first": f"Made-up {n}"}, "email": email, "login": {"uuid": str(n), "username": f"user{n}"}}
+    values = [json.dumps({"results": [person(2 * n, "a@example.org"), person(2 * n + 1, None if n == 3 else "b@example.org")]}) for n in range(6)]
+    values += ['{"results": []}', '{"results": [{"email": ']
+    start = datetime(2026, 5, 1)
+    times = [start - timedelta(hours=n == 5) for n in range(len(values))]
+    rows = [(None, v.encode(), "person-feed", 0, n, at, 0) for n, (v, at) in enumerate(zip(values, times))]
+    spark.createDataFrame(rows, LOG_SCHEMA).repartition(3).write.parquet(f"{tables_dir}/person_log.parquet")
+    return tables_dir
+
+
+def test_log_in_several_files_streams_whole(spark, split_log):
+    stream = read_log_stream(spark, f"{split_log}/person_log.parquet")
+    documents = DocumentStore(spark, fresh_dir(spark, "documents"))
+    run_fanout(stream, Fanout("people", documents=documents), fresh_dir(spark, "checkpoint")).awaitTermination()
+    assert documents.count() == 12
