@@ -111,3 +111,7 @@ def test_log_in_several_files_streams_whole(spark, split_log):
     documents = DocumentStore(spark, fresh_dir(spark, "documents"))
     run_fanout(stream, Fanout("people", documents=documents), fresh_dir(spark, "checkpoint")).awaitTermination()
     assert documents.count() == 12
+
+
+def test_stream_archives_a_log_in_several_files(spark, split_log):
+    assert bag(jobs.streamed_archive(spark, split_log)) == bag(jobs.raw_archive(spark, split_log))
