@@ -115,3 +115,8 @@ def test_log_in_several_files_streams_whole(spark, split_log):
 
 def test_stream_archives_a_log_in_several_files(spark, split_log):
     assert bag(jobs.streamed_archive(spark, split_log)) == bag(jobs.raw_archive(spark, split_log))
+
+
+def test_stream_flattens_a_log_in_several_files(spark, split_log):
+    got = bag(jobs.streamed_flat_people(spark, split_log))
+    assert got.total() == 12 and got == bag(jobs.flat_people(spark, split_log))
