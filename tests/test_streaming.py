@@ -120,3 +120,7 @@ def test_stream_archives_a_log_in_several_files(spark, split_log):
 def test_stream_flattens_a_log_in_several_files(spark, split_log):
     got = bag(jobs.streamed_flat_people(spark, split_log))
     assert got.total() == 12 and got == bag(jobs.flat_people(spark, split_log))
+
+
+def test_stream_finds_late_messages_of_a_log_in_several_files(spark, split_log):
+    assert [r.offset for r in jobs.streamed_late_messages(spark, split_log).collect()] == [5]
