@@ -124,3 +124,8 @@ def test_stream_flattens_a_log_in_several_files(spark, split_log):
 
 def test_stream_finds_late_messages_of_a_log_in_several_files(spark, split_log):
     assert [r.offset for r in jobs.streamed_late_messages(spark, split_log).collect()] == [5]
+
+
+def test_stream_sets_aside_from_a_log_in_several_files(spark, split_log):
+    got = bag(jobs.streamed_quarantine(spark, split_log))
+    assert got.total() == 2 and got == bag(jobs.quarantined_messages(spark, split_log))
