@@ -8,7 +8,7 @@ from conftest import rows_of
 
 from feedloom import jobs
 from feedloom.sources import api
-from feedloom.sources.api import fetch_pages
+from feedloom.sources.api import PeopleApiSource, fetch_pages
 from feedloom.sources.log import publish
 
 
@@ -97,3 +97,14 @@ def test_api_source_fetches_pages(spark, tmp_path):
     assert rows[1].status == 200 and rows[1].body == '{"results": []}'
     assert rows[2].status is None and rows[2].error
     assert rows[3].body == "<html>busy</html>"
+
+
+def test_api_source_hands_over_few_pages_at_a_time(tmp_path):
+    # Made-up pages of a million characters each.
+    for page in range(1, 11):
+        (tmp_path / f"page-{page}.json").write_text(f'"{page:0>999998}"')
+    reader = PeopleApiSource({"url": f"file://{tmp_path}/page-{{page}}.json", "pages": "10", "partitions": "1"}).reader(None)
+    (every,) = reader.partitions()
+    batches = [b.to_pylist() for b in reader.read(every)]
+    assert [len(b) for b in batches] == [4, 4, 2]
+    assert [(r["request_id"], int(r["body"][-9:-1])) for b in batches for r in b] == [(n, n) for n in range(1, 11)]
