@@ -14,13 +14,20 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedloom.llm import bpe, line_dedup, packing, quality, similar_sets, toxicity
+from feedloom.llm.batches import small_batches
 from feedloom.storage import fresh_dir
 
 
 def _where(docs: DataFrame, judge: Callable[[DataFrame], DataFrame], condition: str) -> DataFrame:
-    """The rows of ``docs`` for which ``condition`` holds on the columns that ``judge`` adds."""
+    """The rows of ``docs`` for which ``condition`` holds on the columns that ``judge`` adds.
+
+    They are written here, as whole documents go through Python and only a few at a time fit beside the heap.
+    """
     whole = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("__doc"), "text")
-    return judge(whole).where(condition).select("__doc.*")
+    kept, path = judge(whole).where(condition).select("__doc.*"), fresh_dir(docs.sparkSession, "judged")
+    with small_batches(docs.sparkSession):
+        kept.write.parquet(path)
+    return docs.sparkSession.read.schema(T.StructType(kept.schema.fields)).parquet(path)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -2,7 +2,9 @@
 
 import random
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
 import corpus_pipeline as pipeline
@@ -82,3 +84,16 @@ def test_all_stages_in_a_row(spark, folder):
 def test_empty_tables_give_nothing(spark, folder):
     for _, stage in pipeline.STAGES:
         assert stage(spark, frame(spark, {1: ""}).where("doc_id < 0"), folder).count() == 0
+
+
+def test_documents_are_judged_a_few_at_a_time(spark):
+    docs = spark.range(5000).selectExpr("id AS doc_id", "'made up' AS text").coalesce(1)
+
+    def sized(whole):
+        def run(batches):
+            for b in batches:
+                yield b.append_column("rows", pa.array([b.num_rows] * b.num_rows, pa.int64()))
+
+        return whole.mapInArrow(run, T.StructType([*whole.schema, T.StructField("rows", T.LongType())]))
+
+    assert pipeline._where(docs, sized, "rows <= 1000").count() == 5000
