@@ -2,7 +2,7 @@
 
 An index over the rarest shingles of every set finds the candidates. Two kinds of work are skipped.
 By position: a shingle far down in a set's order leaves too few others for the required overlap, so
-that part of an index list is not read. By relation: a set found similar to a leader takes over the
+that part of an index list is not read; and sets that share too few of their first shingles are not compared. By relation: a set found similar to a leader takes over the
 leader's group, and after that only sets of other groups are compared with it. Groups of many near
 copies therefore cost about one comparison per member.
 """
@@ -27,6 +27,8 @@ LEADERS = 4
 MAX_FREQUENT = 100_000
 # Sides of joins up to this many rows of two numbers are broadcast; larger ones are shuffled.
 MAX_BROADCAST_ROWS = 1_000_000
+# Common index entries that are looked for before two sets are compared. It changes speed, not results.
+SHARED = 8
 MIX = np.uint64(0x9E3779B97F4A7C15)
 BINS = np.arange(64, dtype=np.uint64) << np.uint64(58)
 # Sketches of sets with similarity 0.75 differ in about 8 of 64 bits, those of unrelated sets in 32.
@@ -135,38 +137,48 @@ def _similar(common: Column, n_a: Column, n_b: Column) -> Column:
     return 100 * common >= PERCENT * (n_a + n_b - common)
 
 
-def _possible(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Those of the pairs whose sets can be similar enough by their counts in 256 ranges.
+def _with_sets(pairs: DataFrame, sets: DataFrame, *columns: str) -> DataFrame:
+    """The pairs ``a``, ``b`` with columns of both sets, named as ``n_a`` and ``n_b``.
 
-    Sets share at most the smaller count of each range, so no similar pair is lost.
+    Only sets that a pair names are shuffled, and those of ``a`` only for very many pairs.
     """
-    pairs = _stored(pairs, "pairs")
-    ends = _small(pairs.select(F.explode(F.array("a", "b")).alias("row")).distinct())
-    counts = sets.join(ends, "row", "left_semi")
-    first = counts.select(F.col("row").alias("a"), F.col("n").alias("n_a"), F.col("ranges").alias("x"))
-    second = counts.select(F.col("row").alias("b"), F.col("n").alias("n_b"), F.col("ranges").alias("y"))
-    most = F.aggregate(F.zip_with("x", "y", lambda x, y: F.least(x, y).cast("int")), F.lit(0), lambda total, n: total + n)
-    fits = F.coalesce(_similar(most, F.col("n_a"), F.col("n_b")), F.lit(True))
-    return pairs.join(first, "a").join(second, "b").where(fits).select("a", "b")
+
+    def side(end: str) -> DataFrame:
+        named = sets.join(_small(pairs.select(F.col(end).alias("row")).distinct()), "row", "left_semi")
+        return named.select(F.col("row").alias(end), *[F.col(c).alias(f"{c}_{end}") for c in columns])
+
+    return _small(pairs).join(side("a"), "a").join(side("b"), "b")
 
 
 def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Those of the distinct pairs ``a``, ``b`` whose sets are similar enough."""
-    pairs = _stored(_possible(pairs, sets), "possible-pairs")
-    ends = _small(pairs.select(F.explode(F.array("a", "b")).alias("row")).distinct())
-    needed = sets.join(ends, "row", "left_semi").select("row", "shingles")
-    first = needed.select(F.col("row").alias("a"), F.col("shingles").alias("x"))
-    second = needed.select(F.col("row").alias("b"), F.col("shingles").alias("y"))
-    both = pairs.join(first, "a").join(second, "b").withColumn("common", F.size(F.array_intersect("x", "y")))
-    return both.where(_similar(F.col("common"), F.size("x"), F.size("y"))).select("a", "b")
+    """Those of the distinct pairs ``a``, ``b`` whose sets are similar enough.
 
+    Counts in 256 ranges come first: sets share at most the smaller count of each range, so no similar
+    pair is lost, and few whole sets are compared.
+    """
+    counted = _with_sets(_stored(pairs, "pairs"), sets, "n", "ranges")
+    most = F.aggregate(F.zip_with("ranges_a", "ranges_b", lambda x, y: F.least(x, y).cast("int")), F.lit(0), lambda total, n: total + n)
+    possible = counted.where(F.coalesce(_similar(most, F.col("n_a"), F.col("n_b")), F.lit(True))).select("a", "b")
+    both = _with_sets(_stored(possible, "possible-pairs"), sets, "n", "shingles")
+    common = F.size(F.array_intersect("shingles_a", "shingles_b"))
+    return both.where(_similar(common, F.col("n_a"), F.col("n_b"))).select("a", "b")
 
-def _reaches(rest_a: Column, rest_b: Column, n_a: Column, n_b: Column) -> Column:
-    """Whether sets can still reach the required overlap with the shingles from here on.
 
-    All of them count: one that no other index entry has may still be in another set, further down.
+def _sharing(lists: DataFrame) -> DataFrame:
+    """Pairs of sets of different groups that share enough index entries to be similar.
+
+    Similar sets have ``overlap`` shingles in common at least. The larger set's entries leave out fewer than
+    that, so ``needed`` of the common ones are entries of both sets. The first ``SHARED`` of them are looked
+    for, where both sets still have the others to come.
     """
-    return (100 + PERCENT) * F.least(rest_a, rest_b) >= PERCENT * (n_a + n_b)
+    a, b = lists.alias("a"), lists.alias("b")
+    overlap = F.ceil((F.col("a.n") + F.col("b.n")) * PERCENT / F.lit(100.0 + PERCENT))
+    needed = overlap - F.ceil(F.greatest("a.n", "b.n") * PERCENT / F.lit(100.0)) + 1
+    first = F.least(F.lit(SHARED), needed)
+    reached = (needed > 0) & (F.least("a.rest", "b.rest") >= overlap - first + 1)
+    shared = a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.group") < F.col("b.group")) & reached)
+    counted = shared.groupBy(F.col("a.row").alias("a"), F.col("b.row").alias("b")).agg(F.count("*").alias("shared"), F.first(first).alias("first"))
+    return counted.where("shared >= first").select("a", "b")
 
 
 def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -194,18 +206,13 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     groups = groups_of(near)
 
     prefix = F.expr(f"transform(slice(shingles, 1, n - cast(ceil(n * {PERCENT} / 100D) as int) + 1), (s, i) -> struct(s as shingle, n - i as rest))")
-    index = (
-        sets.where("n > 0").join(_small(equal.select("row")), "row", "left_semi")
-        .select("row", "n", F.inline(prefix))
-    )
-    held = index.withColumn("holders", F.count("*").over(W.partitionBy("shingle"))).where("holders > 1").drop("holders")
-    shared = _stored(held, "index")
-    grouped = shared.join(_small(groups), shared["row"] == groups["member"], "left").select("shingle", "row", "n", "rest", F.coalesce("group", "row").alias("group"))
-    several = grouped.groupBy("shingle").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low != high").select("shingle")
-    open_lists = _stored(grouped.join(several, "shingle", "left_semi"), "lists")
-    a, b = open_lists.alias("a"), open_lists.alias("b")
-    other = a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.group") < F.col("b.group")) & _reaches(F.col("a.rest"), F.col("b.rest"), F.col("a.n"), F.col("b.n")))
-    links = near.union(_linked(other.select(F.col("a.row").alias("a"), F.col("b.row").alias("b")).distinct(), sets))
+    one_each = sets.where("n > 0").join(_small(equal.select("row")), "row", "left_semi")
+    grouped = one_each.join(_small(groups), one_each["row"] == groups["member"], "left").withColumn("group", F.coalesce("group", "row"))
+    index = grouped.select("row", "n", "group", F.inline(prefix))
+    # A shingle is of use if sets of different groups hold it.
+    holders = W.partitionBy("shingle")
+    several = index.withColumn("low", F.min("group").over(holders)).withColumn("high", F.max("group").over(holders)).where("low != high")
+    links = near.union(_linked(_sharing(_stored(several.drop("low", "high"), "lists")), sets))
     groups = groups_of(links)
 
     members = (

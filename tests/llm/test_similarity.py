@@ -121,3 +121,13 @@ def test_matrix_has_the_given_sums_and_the_right_mean():
     drawn = np.array([sharding.communication_matrix([30, 50, 20], [40, 60], seed) for seed in range(400)])
     assert (drawn.sum(2) == [30, 50, 20]).all() and (drawn.sum(1) == [40, 60]).all()
     assert np.allclose(drawn.mean(0), [[12, 18], [20, 30], [8, 12]], atol=0.6)
+
+
+def test_sets_with_few_common_index_entries_are_not_compared(spark):
+    # Of 100 shingles, similar sets share 86 at least, so 12 of the first 26; 8 of them are looked for.
+    rows = [(i, 1, 100, 100 - i, 1) for i in range(26)]
+    rows += [(i if i < 8 else 100 + i, 2, 100, 100 - i, 2) for i in range(26)]
+    rows += [(i if i < 7 else 200 + i, 3, 100, 100 - i, 3) for i in range(26)]
+    lists = spark.createDataFrame(rows, "shingle long, row long, n int, rest int, group long")
+    assert [(r.a, r.b) for r in similar_sets._sharing(lists.where("row != 3")).collect()] == [(1, 2)]
+    assert similar_sets._sharing(lists.where("row != 2")).isEmpty()
