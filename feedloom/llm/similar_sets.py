@@ -24,7 +24,7 @@ WORDS = 5
 PERCENT = 75
 LEADERS = 4
 # Frequent shingles go last in the order of all sets. How many are known changes speed, not results.
-MAX_FREQUENT = 100_000
+MAX_FREQUENT = 500_000
 # Sides of joins up to this many rows of two numbers are broadcast; larger ones are shuffled.
 MAX_BROADCAST_ROWS = 1_000_000
 # Common index entries that are looked for before two sets are compared. It changes speed, not results.
@@ -51,12 +51,12 @@ def shingles(text: str | None) -> np.ndarray:
 
 def frequent_shingles(docs: DataFrame, text: str) -> np.ndarray:
     """Shingles that many documents hold, the most frequent last. Each task reports those that at
-    least three documents of one of its batches hold."""
+    least two documents of one of its batches hold."""
 
     def begin():
         def run(texts: pa.Array):
             found, counts = np.unique(np.concatenate([*map(shingles, texts.to_pylist()), np.zeros(0, np.uint64)]), return_counts=True)
-            often = counts >= 3
+            often = counts >= 2
             rows = [[{"shingle": int(s), "n": int(n)} for s, n in zip(found[often].view(np.int64), counts[often])]]
             return [rows + [[]] * (len(texts) - 1)]
 
@@ -64,15 +64,15 @@ def frequent_shingles(docs: DataFrame, text: str) -> np.ndarray:
 
     counted = add_columns(docs, text, "found array<struct<shingle:bigint,n:bigint>>", begin, keep=[])
     totals = counted.select(F.inline("found")).groupBy("shingle").agg(F.sum("n").alias("n"))
-    top = totals.orderBy(F.desc("n"), "shingle").limit(MAX_FREQUENT).collect()
-    return np.array([r["shingle"] for r in reversed(top)], np.int64).view(np.uint64)
+    top = totals.orderBy(F.desc("n"), "shingle").limit(MAX_FREQUENT).select("shingle").toArrow()
+    return top["shingle"].to_numpy()[::-1].view(np.uint64)
 
 
 def ordered_sets(docs: DataFrame, text: str, keep: list[str]) -> DataFrame:
     """Each text's shingles in the order of the index, a digest of the set, the shingles that are
     least under ``LEADERS`` different hashes, which choose its leaders, a sketch: one bit of the
-    least shingle in each of 64 ranges, and how many shingles lie in each of 256 ranges (null for sets
-    with over 127 in one)."""
+    least shingle in each of 64 ranges, how many shingles lie in each of 256 ranges (null for sets
+    with over 127 in one), and how many are frequent."""
     frequent = frequent_shingles(docs, text)
     order = np.argsort(frequent)
     shared = docs.sparkSession.sparkContext.broadcast((frequent[order], order))
@@ -83,24 +83,26 @@ def ordered_sets(docs: DataFrame, text: str, keep: list[str]) -> DataFrame:
         def one(text: str | None):
             found = shingles(text)
             if not len(found):
-                return [], None, [], None, None
+                return [], None, [], None, None, 0
             digest = xxhash.xxh3_128_digest(found.tobytes())
             keys = [int(((found ^ (found >> np.uint64(29 + k))) * (MIX + np.uint64(2 * k))).min().view(np.int64)) for k in range(LEADERS)]
             lowest = found[np.searchsorted(found, BINS) % len(found)]
             sketch = int(np.packbits((lowest * MIX) >> np.uint64(63) == 1).view(np.int64)[0])
             ranges = np.bincount((found >> np.uint64(56)).astype(np.int64), minlength=256)
+            usual = 0
             if len(known):
                 at = np.minimum(np.searchsorted(known, found), len(known) - 1)
                 often = known[at] == found
+                usual = int(often.sum())
                 found = np.concatenate([found[~often], found[often][np.argsort(place[at[often]])]])
-            return found.view(np.int64), digest, keys, sketch, ranges.astype(np.int8) if ranges.max() < 128 else None
+            return found.view(np.int64), digest, keys, sketch, ranges.astype(np.int8) if ranges.max() < 128 else None, usual
 
         def run(texts: pa.Array):
             return list(zip(*map(one, texts.to_pylist())))
 
         return run
 
-    return add_columns(docs, text, "shingles array<bigint>, digest binary, leaders array<bigint>, sketch bigint, ranges array<tinyint>", begin, keep)
+    return add_columns(docs, text, "shingles array<bigint>, digest binary, leaders array<bigint>, sketch bigint, ranges array<tinyint>, usual int", begin, keep)
 
 
 def _stored(df: DataFrame, name: str) -> DataFrame:
@@ -169,12 +171,15 @@ def _sharing(lists: DataFrame) -> DataFrame:
 
     Similar sets have ``overlap`` shingles in common at least. The larger set's entries leave out fewer than
     that, so ``needed`` of the common ones are entries of both sets. The first ``SHARED`` of them are looked
-    for, where both sets still have the others to come.
+    for, where both sets still have the others to come. Fewer are looked for if that leaves the frequent
+    shingles unread, which come last: ``usual`` counts them in each set, and may be missing.
     """
+    if "usual" not in lists.columns:
+        lists = lists.withColumn("usual", F.lit(0))
     a, b = lists.alias("a"), lists.alias("b")
     overlap = F.ceil((F.col("a.n") + F.col("b.n")) * PERCENT / F.lit(100.0 + PERCENT))
     needed = overlap - F.ceil(F.greatest("a.n", "b.n") * PERCENT / F.lit(100.0)) + 1
-    first = F.least(F.lit(SHARED), needed)
+    first = F.greatest(F.lit(1), F.least(F.lit(SHARED), needed, overlap - F.least("a.usual", "b.usual")))
     reached = (needed > 0) & (F.least("a.rest", "b.rest") >= overlap - first + 1)
     shared = a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.group") < F.col("b.group")) & reached)
     counted = shared.groupBy(F.col("a.row").alias("a"), F.col("b.row").alias("b")).agg(F.count("*").alias("shared"), F.first(first).alias("first"))
@@ -196,11 +201,12 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
         sets = _stored(sets, "sets").withColumn("n", F.size("shingles"))
     # Equal sets are one: the one that comes first stands for all.
     equal = _stored(sets.where("n > 0").groupBy("digest").agg(F.min("row").alias("row")), "equal")
-    one_each = sets.where("n > 0").select("row", "leaders", "sketch", "digest").join(equal, ["digest", "row"], "left_semi")
+    one_each = sets.where("n > 0").select("row", "leaders", "sketch", "usual", "n", "digest").join(equal, ["digest", "row"], "left_semi")
 
-    # Sketches only save comparisons here: links that they miss are found through the index below.
-    led = one_each.select("row", "sketch", F.explode("leaders").alias("leader"))
-    heads = led.groupBy("leader").agg(F.min(F.struct("row", "sketch")).alias("head"), F.count("*").alias("size")).where("size > 1")
+    # Sketches only save comparisons here: links that they miss are found through the index below. A leader has
+    # the least share of shingles of its own, as the text has that all its edited copies come from.
+    led = one_each.select("row", "sketch", F.struct((1 - F.col("usual") / F.col("n")).alias("own"), -F.col("n"), "row", "sketch").alias("rank"), F.explode("leaders").alias("leader"))
+    heads = led.groupBy("leader").agg(F.min("rank").alias("head"), F.count("*").alias("size")).where("size > 1")
     alike = led.join(heads, "leader").where(f"row != head.row and bit_count(sketch ^ head.sketch) <= {MAX_SKETCH_BITS}")
     near = _stored(_linked(alike.select(F.col("row").alias("a"), F.col("head.row").alias("b")).distinct(), sets), "near")
     groups = groups_of(near)
@@ -208,7 +214,7 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     prefix = F.expr(f"transform(slice(shingles, 1, n - cast(ceil(n * {PERCENT} / 100D) as int) + 1), (s, i) -> struct(s as shingle, n - i as rest))")
     one_each = sets.where("n > 0").join(_small(equal.select("row")), "row", "left_semi")
     grouped = one_each.join(_small(groups), one_each["row"] == groups["member"], "left").withColumn("group", F.coalesce("group", "row"))
-    index = grouped.select("row", "n", "group", F.inline(prefix))
+    index = grouped.select("row", "n", "group", "usual", F.inline(prefix))
     # A shingle is of use if sets of different groups hold it.
     holders = W.partitionBy("shingle")
     several = index.withColumn("low", F.min("group").over(holders)).withColumn("high", F.max("group").over(holders)).where("low != high")

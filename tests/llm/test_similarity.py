@@ -59,6 +59,26 @@ def test_texts_within_longer_ones_are_linked_beside_a_common_passage(spark):
     assert got == components(texts)
 
 
+def test_edited_copies_are_compared_with_the_text_they_come_from(spark, monkeypatch):
+    # Texts made up for this test: copies too different from each other to be linked, then their common source.
+    rng = random.Random(5)
+    word = lambda: "".join(rng.choice("abcdef") for _ in range(6))
+    source = [word() for _ in range(150)]
+    texts = []
+    for _ in range(80):
+        copy = list(source)
+        for at in range(rng.randrange(30), 150, 38):
+            copy[at] = word()
+        texts.append(" ".join(copy))
+    texts.append(" ".join(source))
+    pairs, sharing = [], similar_sets._sharing
+    monkeypatch.setattr(similar_sets, "_sharing", lambda lists: pairs.append(sharing(lists).count()) or sharing(lists))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in similar_sets.similar_groups(docs).collect()}
+    assert got == components(texts)
+    assert pairs[0] <= len(texts)
+
+
 def test_groups_of_an_empty_table(spark):
     assert similar_sets.similar_groups(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
