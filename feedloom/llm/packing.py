@@ -5,7 +5,6 @@ from __future__ import annotations
 import json
 import os
 from array import array
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +16,7 @@ from pyspark.sql import Window as W
 from tokenizers import Tokenizer
 
 from feedloom.llm import bpe
-from feedloom.llm.batches import add_columns, small_batches
+from feedloom.llm.batches import add_columns, kept_by_worker, small_batches
 from feedloom.storage import fresh_dir
 
 MAX_PIECES = 400_000
@@ -67,12 +66,6 @@ class Memory:
         return (piece.isascii() or max(piece) < bpe.SETTLED) and not (special and special.search(piece))
 
 
-@lru_cache(maxsize=1)
-def _memory(text: str) -> Memory:
-    """The memory of this Python worker, kept from task to task."""
-    return Memory(text)
-
-
 def tokenise(docs: DataFrame, vocabulary: str, end_id: int, text: str = "text", keep: list[str] | None = None) -> DataFrame:
     """``docs`` with ``ids``, each text's token ids and then ``end_id`` as little-endian 32-bit
     integers, ``doc_tokens``, their number, and ``before``, the tokens of earlier rows of the task.
@@ -84,7 +77,7 @@ def tokenise(docs: DataFrame, vocabulary: str, end_id: int, text: str = "text",
         shared = docs.sparkSession.sparkContext.broadcast(f.read())
 
     def begin():
-        memory, total = _memory(shared.value), 0
+        memory, total = kept_by_worker(Memory, shared.value), 0
         end = np.array([end_id], "<u4").tobytes()
 
         def run(texts: pa.Array):

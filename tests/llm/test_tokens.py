@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from feedloom.llm import lexicon, packing, token_counts
+from feedloom.llm import batches, lexicon, packing, token_counts
 
 # Texts made up for these tests.
 TEXTS = [
@@ -16,6 +16,16 @@ TEXTS = [
 ]
 
 
+def test_workers_free_what_a_task_does_not_ask_for():
+    made = []
+    make = lambda text: made.append(text) or len(made)
+    ask = lambda text: lambda: batches.kept_by_worker(make, text)
+    assert [batches._begun(ask(t)) for t in ("a", "a", "b")] == [1, 1, 2]
+    batches._begun(lambda: None)
+    assert not batches._kept
+    assert batches._begun(ask("b")) == 3
+
+
 def table(spark, texts, partitions=3):
     return spark.createDataFrame([(i, t, "other") for i, t in enumerate(texts)], "doc_id long, text string, n_tokens string").repartition(partitions)
 
