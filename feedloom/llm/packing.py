@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import json
 import os
-from array import array
+import unicodedata
+from collections.abc import Callable
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
-import regex
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -16,18 +18,41 @@ from pyspark.sql import Window as W
 from tokenizers import Tokenizer
 
 from feedloom.llm import bpe
-from feedloom.llm.batches import add_columns, kept_by_worker, small_batches
+from feedloom.llm.batches import add_columns, kept_by_worker, offsets_of, small_batches, take_ragged
 from feedloom.storage import fresh_dir
 
-MAX_PIECES = 400_000
+MAX_WORDS = 400_000
+# How CLIP vocabularies cut text after lower-casing it.
+CLIP_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+SPACE, LETTER, NUMBER, OTHER, UNSURE = range(5)
+
+
+def _character(c: str) -> tuple[int, str]:
+    """What kind of character ``c`` is, and its lower case. Those that need more than that are unsure."""
+    if c in " \t\n\r":
+        return SPACE, c
+    group, low = unicodedata.category(c)[0], c.lower()
+    if c == "'" or group in "CZ" or len(low) > 1 or max(c, low) >= bpe.SETTLED:
+        return UNSURE, c
+    return {"L": LETTER, "N": NUMBER}.get(group, OTHER), low
+
+
+def _bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The UTF-8 bytes of all texts, and where each text starts in them, and at last where they end."""
+    texts = pc.fill_null(texts, "")
+    texts.validate(full=True)
+    _, offsets, data = texts.buffers()
+    at = np.frombuffer(offsets, np.int32)[texts.offset : texts.offset + len(texts) + 1]
+    return np.frombuffer(data or b"", np.uint8)[at[0] : at[-1]], at - at[0]
 
 
 class Memory:
-    """The ids of the pieces of text that a Python worker has met.
+    """The ids of the words that a Python worker has met.
 
-    Where a vocabulary lower-cases text and then cuts it by a pattern, words are cut here, and all
-    new parts of a batch are merged together. Other words, and words of characters whose classes differ between
-    Unicode versions, go through the tokenizer itself.
+    Where a vocabulary lower-cases text and cuts it as CLIP does, the bytes of many texts are cut at once,
+    and all new words are merged together. What stands between spaces and holds an apostrophe, a special
+    token or a character of unsure kind is one word that goes through the tokenizer itself, as does
+    everything between spaces for other vocabularies.
     """
 
     def __init__(self, text: str):
@@ -35,35 +60,84 @@ class Memory:
         self.tokenizer = Tokenizer.from_str(text)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.pieces: dict[str, bytes] = {}
-        self.parts: dict[str, bytes] = {}
-        self.tables, self.cut = None, None
         steps = json.loads(text)
         normal = [n["type"] for n in (steps["normalizer"] or {}).get("normalizers", [])]
         first = (steps["pre_tokenizer"] or {}).get("pretokenizers", [{}])[0]
-        if normal == ["NFC", "Replace", "Lowercase"] and first.get("behavior") == "Removed" and first.get("invert"):
-            self.tables, self.cut = bpe.ByteBPE(text), regex.compile(first["pattern"]["Regex"])
+        clip = normal == ["NFC", "Replace", "Lowercase"] and first.get("invert") and first.get("pattern") == {"Regex": CLIP_WORDS}
+        clip = clip and not any(t["normalized"] for t in steps["added_tokens"])
+        self.tables = bpe.ByteBPE(text) if clip else None
+        self.special = [t["content"].encode() for t in steps["added_tokens"]]
+        found = [_character(chr(i)) if clip or chr(i) in " \t\n\r" else (UNSURE, chr(i)) for i in range(0x800)]
+        self.kinds = np.array([k for k, _ in found], np.uint8)
+        self.lower = np.array([ord(c) for _, c in found], np.uint16)
+        self.byte_kinds = bytes([k for k, _ in found[:0x80]] + [UNSURE] * 0x80)
+        self.byte_lower = bytes([*map(int, self.lower[:0x80]), *range(0x80, 0x100)])
+        self.forget()
 
     def forget(self) -> None:
-        self.pieces.clear()
-        self.parts.clear()
-
-    def learn(self, new: set[str]) -> None:
-        plain = [p for p in new if self._is_plain(p)] if self.tables else []
-        cut = [self.cut.findall(p.lower()) for p in plain]
-        fresh = list({w for words in cut for w in words if w not in self.parts})
-        ids, counts = self.tables.merge([w.encode() for w in fresh]) if fresh else ([], [])
-        data, ends = np.asarray(ids, "<u4").tobytes(), (4 * np.cumsum(counts, dtype=np.int64)).tolist()
-        self.parts.update(zip(fresh, (data[a:b] for a, b in zip([0, *ends], ends))))
-        for piece, words in zip(plain, cut):
-            self.pieces[piece] = b"".join([self.parts[w] for w in words])
-        other = [p for p in new if p not in self.pieces]
-        for piece, encoding in zip(other, self.tokenizer.encode_batch_fast(other, add_special_tokens=False)):
-            self.pieces[piece] = array("I", encoding.ids).tobytes()
-
-    def _is_plain(self, piece: str) -> bool:
-        special = self.tables.special_pattern
-        return (piece.isascii() or max(piece) < bpe.SETTLED) and not (special and special.search(piece))
+        self.numbers: dict[bytes, int] = {}
+        self.ids, self.starts, self.lengths = np.zeros(0, np.uint32), np.zeros(0, np.int64), np.zeros(0, np.int64)
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in one array, and where each text starts in it, and at last where it ends."""
+        if len(self.numbers) > MAX_WORDS:
+            self.forget()
+        words, unsure, places, ends = self._cut(*_bytes_of(texts))
+        numbers = np.fromiter(map(self.numbers.get, words, repeat(-1)), np.int64, len(words))
+        for new, encode in ((np.flatnonzero((numbers < 0) & ~unsure), self._merged), (np.flatnonzero((numbers < 0) & unsure), self._encoded)):
+            if len(new):
+                numbers[new] = len(self.numbers) + np.arange(len(new))
+                self._learn([words[i] for i in new.tolist()], encode)
+        found = numbers[places]
+        return take_ragged(self.ids, self.starts, self.lengths, found), offsets_of(self.lengths[found])[ends]
+
+    def _learn(self, words: list[bytes], encode: Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]]) -> None:
+        ids, lengths = encode(words)
+        self.numbers.update(zip(words, range(len(self.numbers), len(self.numbers) + len(words))))
+        self.starts = np.r_[self.starts, len(self.ids) + offsets_of(lengths)[:-1]]
+        self.ids, self.lengths = np.r_[self.ids, ids.astype(np.uint32)], np.r_[self.lengths, lengths]
+
+    def _merged(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        return self.tables.merge(words)
+
+    def _encoded(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        ids = [e.ids for e in self.tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)]
+        return np.array([i for each in ids for i in each], np.int64), np.array([len(each) for each in ids], np.int64)
+
+    def _cut(self, data: np.ndarray, starts: np.ndarray) -> tuple[list[bytes], np.ndarray, np.ndarray, np.ndarray]:
+        """The distinct words of texts laid end to end, which of them are unsure, the place in that list of
+        every word of the texts, and how many words stand before each text, and at last in all."""
+        whole = data.tobytes()
+        kinds, low = (np.frombuffer(bytearray(whole.translate(t)), np.uint8) for t in (self.byte_kinds, self.byte_lower))
+        lead = np.flatnonzero((data >= 0xC0) & (data < 0xE0))  # of characters of two bytes
+        code = (data[lead].astype(np.uint16) & 0x1F) << 6 | data[lead + 1] & 0x3F
+        kinds[lead] = kinds[lead + 1] = self.kinds[code]
+        low[lead], low[lead + 1] = 0xC0 | self.lower[code] >> 6, 0x80 | self.lower[code] & 0x3F
+        for token in self.special:
+            at = whole.find(token)
+            while at >= 0:
+                kinds[at : at + len(token)] = UNSURE
+                at = whole.find(token, at + len(token))
+        solid = kinds != SPACE
+        edge = np.r_[True, ~solid[:-1]][: len(data)]
+        edge[starts[starts < len(data)]] = True
+        begins = edge | (kinds == NUMBER)
+        begins[1:] |= kinds[1:] != kinds[:-1]
+        begins[lead + 1] = False
+        unsure = kinds == UNSURE
+        if unsure.any():
+            piece = np.cumsum(edge, dtype=np.int32) - 1
+            unsure = np.bincount(piece[unsure], minlength=piece[-1] + 1).astype(bool)[piece]
+            begins &= edge | ~unsure
+            low = np.where(unsure, data, low)
+        begins &= solid
+        at = np.flatnonzero(begins)
+        places = np.r_[np.flatnonzero(begins[solid]), np.count_nonzero(solid)].astype(np.int32)
+        words = pa.Array.from_buffers(pa.binary(), len(at), [None, pa.py_buffer(places), pa.py_buffer(low[solid])]).dictionary_encode()
+        found, distinct = words.indices.to_numpy(), words.dictionary.to_numpy(zero_copy_only=False).tolist()
+        apart = np.zeros(len(distinct), bool)
+        apart[found[unsure[at]]] = True
+        return distinct, apart, found, np.searchsorted(at, starts)
 
 
 def tokenise(docs: DataFrame, vocabulary: str, end_id: int, text: str = "text", keep: list[str] | None = None) -> DataFrame:
@@ -71,27 +145,21 @@ def tokenise(docs: DataFrame, vocabulary: str, end_id: int, text: str = "text",
     integers, ``doc_tokens``, their number, and ``before``, the tokens of earlier rows of the task.
 
     For vocabularies whose tokens never hold or look past white space. Each distinct word is encoded
-    once per Python worker, which remembers about ``MAX_PIECES`` words.
+    once per Python worker, which remembers about ``MAX_WORDS`` words.
     """
     with open(vocabulary, encoding="utf-8") as f:
         shared = docs.sparkSession.sparkContext.broadcast(f.read())
 
     def begin():
         memory, total = kept_by_worker(Memory, shared.value), 0
-        end = np.array([end_id], "<u4").tobytes()
 
         def run(texts: pa.Array):
             nonlocal total
-            split = [bpe.pieces(t) if t else [] for t in texts.to_pylist()]
-            known = memory.pieces
-            if len(known) > MAX_PIECES:
-                memory.forget()
-            memory.learn({p for ps in split for p in ps if p not in known})
-            ids = [b"".join([*map(known.__getitem__, ps), end]) for ps in split]
-            sizes = np.array([len(x) // 4 for x in ids])
-            ends = total + np.cumsum(sizes)
-            total = int(ends[-1])
-            return [ids, sizes, ends - sizes]
+            ids, places = memory.encode(texts)
+            ids, places = np.insert(ids, places[1:], end_id).astype("<u4"), places + np.arange(len(places))
+            before, total = total + places[:-1], total + int(places[-1])
+            offsets = pa.py_buffer((4 * places).astype(np.int32))
+            return [pa.Array.from_buffers(pa.binary(), len(texts), [None, offsets, pa.py_buffer(ids)]), np.diff(places), before]
 
         return run
 

@@ -1,8 +1,10 @@
 """Token counts, encoding, decoding and packing against the tokenizers library."""
 
 import os
+import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -74,6 +76,26 @@ def test_packed_pieces_rebuild_every_document(spark):
     assert sorted(places) == list(range(sum(map(len, ids.values()))))
 
 
+def test_packing_learns_a_word_once_for_all_its_forms():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
+        memory = packing.Memory(f.read())
+    memory.encode(pa.array(["Über (über) ÜBER, don't", None, "über,(Über", ""]))
+    assert set(memory.numbers) == {"über".encode(), b"(", b")", b",", b",(", b"don't"}
+
+
+def test_packing_encodes_mixed_characters_as_the_tokenizer_does():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    with open(path, encoding="utf-8") as f:
+        memory = packing.Memory(f.read())
+    # Random texts made up for this test.
+    draw = random.Random(5)
+    signs = [*map(chr, range(1, 0x260)), *"aabZ  ''st1<|>" * 20, *["<|endoftext|>", "e\u0301", "\u3000", "日本", "\u212a"] * 5]
+    texts = ["".join(draw.choices(signs, k=draw.randint(0, 40))) for _ in range(5000)]
+    ids, places = memory.encode(pa.array(["cut off", *texts])[1:])
+    expected = Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)
+    assert [ids[a:b].tolist() for a, b in zip(places[:-1], places[1:])] == [e.ids for e in expected]
+
+
 def test_empty_table(spark, byte_bpe):
     empty = table(spark, TEXTS).where("false")
     assert token_counts.count_tokens(empty, byte_bpe[0]).count() == 0
