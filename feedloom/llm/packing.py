@@ -22,6 +22,8 @@ from feedloom.llm.batches import add_columns, kept_by_worker, offsets_of, small_
 from feedloom.storage import fresh_dir
 
 MAX_WORDS = 400_000
+# Bytes of text that are cut together. Cutting takes many times as much memory for a moment.
+MAX_TEXT = 1 << 20
 # How CLIP vocabularies cut text after lower-casing it.
 CLIP_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 SPACE, LETTER, NUMBER, OTHER, UNSURE = range(5)
@@ -60,7 +62,7 @@ class Memory:
         self.tokenizer = Tokenizer.from_str(text)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        steps = json.loads(text)
+        steps = {name: step for name, step in json.loads(text).items() if name != "model"}  # the model is large
         normal = [n["type"] for n in (steps["normalizer"] or {}).get("normalizers", [])]
         first = (steps["pre_tokenizer"] or {}).get("pretokenizers", [{}])[0]
         clip = normal == ["NFC", "Replace", "Lowercase"] and first.get("invert") and first.get("pattern") == {"Regex": CLIP_WORDS}
@@ -163,7 +165,7 @@ def tokenise(docs: DataFrame, vocabulary: str, end_id: int, text: str = "text",
 
         return run
 
-    return add_columns(docs, text, "ids binary, doc_tokens long, before long", begin, keep)
+    return add_columns(docs, text, "ids binary, doc_tokens long, before long", begin, keep, MAX_TEXT)
 
 
 def pack(docs: DataFrame, vocabulary: str, length: int = 4096, end_id: int = 2, text: str = "text", keep: list[str] | None = None) -> DataFrame:

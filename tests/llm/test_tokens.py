@@ -28,6 +28,13 @@ def test_workers_free_what_a_task_does_not_ask_for():
     assert batches._begun(ask("b")) == 3
 
 
+def test_functions_get_as_much_text_at_once_as_asked_for(spark):
+    docs = spark.createDataFrame([("four",)] * 5, "text string").coalesce(1)
+    count = lambda: lambda texts: [[len(texts)] * len(texts)]
+    found = batches.add_columns(docs, "text", "n long", count, keep=[], at_once=10)
+    assert [r.n for r in found.collect()] == [2, 2, 2, 2, 1]
+
+
 def table(spark, texts, partitions=3):
     return spark.createDataFrame([(i, t, "other") for i, t in enumerate(texts)], "doc_id long, text string, n_tokens string").repartition(partitions)
 
